@@ -35,3 +35,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     out = df.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + rest]) \
         .select(*df.columns)
+
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row with the largest ``order`` values (nulls lose).
+
+    Remaining columns break any further tie, largest first.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*[F.col(c) for c in list(order) + rest])).alias("_best")
+    out = df.groupBy(*keys).agg(best)
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + rest]) \
+        .select(*df.columns)
