@@ -245,3 +245,11 @@ def stations_by_format(spark, data_dir):
 
 def approx_station_variety(spark, data_dir):
     return variety.approx_station_variety(clean_play_log(spark, data_dir))
+
+
+def approx_repeat_gap_quantiles(spark, data_dir):
+    return rotation.approx_repeat_gap_quantiles(clean_play_log(spark, data_dir))
+
+
+def approx_heavy_artists(spark, data_dir):
+    return charts.heavy_artists(clean_play_log(spark, data_dir))

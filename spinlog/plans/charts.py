@@ -17,7 +17,8 @@ from spinlog.functions.calendar import month_label
 from spinlog.operators.topk import rank_within, top_k
 
 SONG = ["artist", "title"]
-SONG_ORDER = [F.col("plays").desc(), F.col("artist").asc(), F.col("title").asc()]
+def _song_order():
+    return [F.col("plays").desc(), F.col("artist").asc(), F.col("title").asc()]
 
 
 def song_plays(clean: DataFrame) -> DataFrame:
@@ -32,13 +33,13 @@ def artist_ranking(clean: DataFrame) -> DataFrame:
 
 def song_ranking(clean: DataFrame) -> DataFrame:
     """Plays per (station, song), ranked by plays, artist, title."""
-    return rank_within(song_plays(clean), ["station"], SONG_ORDER) \
+    return rank_within(song_plays(clean), ["station"], _song_order()) \
         .select("station", "artist", "title", "plays", "rank")
 
 
 def top_songs(clean: DataFrame, k: int = 200) -> DataFrame:
     """Each station's k most played songs: station, rank, artist, title, plays."""
-    return top_k(song_plays(clean), ["station"], SONG_ORDER, k) \
+    return top_k(song_plays(clean), ["station"], _song_order(), k) \
         .select("station", "rank", "artist", "title", "plays")
 
 
@@ -85,3 +86,15 @@ def shared_artist_trend(clean: DataFrame, hits: DataFrame) -> DataFrame:
     plays = clean.join(artists, "artist", "left_semi")
     return (plays.groupBy(*SONG, month_label("day").alias("month"))
             .agg(F.count(F.lit(1)).alias("plays")))
+
+
+def heavy_artists(clean: DataFrame, share: float = 0.01) -> DataFrame:
+    """Artists with at least ``share`` of all plays, with their play counts.
+
+    Counts are exact: a grouped count with map-side combining is one pass over
+    the plays, and the total comes from a scalar subquery over the (far
+    smaller) per-artist counts, which Spark computes from the same exchange.
+    """
+    counts = clean.groupBy("artist").agg(F.count(F.lit(1)).alias("approx_plays"))
+    total = counts.agg(F.sum("approx_plays"))
+    return counts.filter(F.col("approx_plays") >= F.lit(share) * total.scalar())

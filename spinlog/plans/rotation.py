@@ -99,3 +99,16 @@ def min_repeat_gap(clean: DataFrame) -> DataFrame:
         F.min("gap_s").alias("min_gap_s"),
         (F.avg("gap_s") / 3600).alias("mean_gap_hours"),
         F.count(F.lit(1)).alias("repeats"))
+
+
+def approx_repeat_gap_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per station: the exact number of repeat gaps and approximate median and 90th percentile.
+
+    ``percentile_approx`` merges per-partition sketches, so no station's gaps
+    are gathered in one place; rank error is at most count / ``accuracy``.
+    """
+    q = F.percentile_approx("gap_s", [0.5, 0.9], accuracy)
+    return (repeat_gaps(clean).groupBy("station")
+            .agg(F.count(F.lit(1)).alias("gaps"), q.alias("_q"))
+            .select("station", "gaps", F.col("_q")[0].cast("long").alias("p50_gap_s"),
+                    F.col("_q")[1].cast("long").alias("p90_gap_s")))

@@ -14,7 +14,8 @@ from spinlog.operators.dedupe import keep_first
 from spinlog.plans.rotation import daily_song_plays
 from spinlog.plans.variety import daily_variety
 
-SONG = F.struct("artist", "title")
+def _song():
+    return F.struct("artist", "title")
 
 
 def plays_by_format(clean: DataFrame, stations: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def local_time_check(airplays: DataFrame, stations: DataFrame) -> DataFrame:
 def station_report(clean: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per station in either input: volume, variety, rotation and top artist."""
     totals = clean.groupBy("station").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_distinct(SONG).alias("songs"),
+        F.count(F.lit(1)).alias("plays"), F.count_distinct(_song()).alias("songs"),
         F.count_distinct("day").alias("active_days"))
     variety = daily_variety(clean).groupBy("station").agg(F.avg("songs").alias("avg_daily_songs"))
     rotation = daily_song_plays(clean).groupBy("station").agg(

@@ -13,7 +13,8 @@ from spinlog.functions.text import normalize, raw_tokens, words
 from spinlog.operators.prefix import running_total_before
 from spinlog.operators.topk import top_k
 
-WORD_ORDER = [F.col("occurrences").desc(), F.col("word").asc()]
+def _word_order():
+    return [F.col("occurrences").desc(), F.col("word").asc()]
 
 
 def normalize_lines(lines: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def word_count(tokens: DataFrame) -> DataFrame:
 def top_words(lines: DataFrame, k: int = 15) -> DataFrame:
     """The k most frequent normalised words, ties to the lower word."""
     counts = word_count(tokenize_lines(normalize_lines(lines)))
-    ranked = top_k(counts.withColumn("_all", F.lit(1)), ["_all"], WORD_ORDER, k)
+    ranked = top_k(counts.withColumn("_all", F.lit(1)), ["_all"], _word_order(), k)
     return ranked.select("rank", "word", "occurrences")
 
 
@@ -50,7 +51,7 @@ def station_top_words(lines: DataFrame, k: int = 10) -> DataFrame:
     """Each station's k most frequent normalised words."""
     toks = lines.select("station", F.explode(words(normalize(F.col("line")))).alias("word"))
     counts = toks.groupBy("station", "word").agg(F.count(F.lit(1)).alias("occurrences"))
-    return top_k(counts, ["station"], WORD_ORDER, k).select("station", "rank", "word",
+    return top_k(counts, ["station"], _word_order(), k).select("station", "rank", "word",
                                                             "occurrences")
 
 

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from spinlog.functions.calendar import month_label
 from spinlog.functions.rounding import round_ratio
 
-SONG = F.struct("artist", "title")
+def _song():
+    return F.struct("artist", "title")
 
 
 def daily_variety(clean: DataFrame) -> DataFrame:
     """Distinct exact songs per station per UTC day with plays."""
-    return clean.groupBy("station", "day").agg(F.count_distinct(SONG).alias("songs"))
+    return clean.groupBy("station", "day").agg(F.count_distinct(_song()).alias("songs"))
 
 
 def monthly_variety(clean: DataFrame) -> DataFrame:
     """Distinct exact songs per station per 'yyyy-MM' month with plays."""
     return (clean.groupBy("station", month_label("day").alias("month"))
-            .agg(F.count_distinct(SONG).alias("songs")))
+            .agg(F.count_distinct(_song()).alias("songs")))
 
 
 def mean_variety(daily: DataFrame, monthly: DataFrame) -> DataFrame:
