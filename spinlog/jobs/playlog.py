@@ -220,7 +220,10 @@ def observed_play_total(spark, data_dir):
     After an action on the returned DataFrame, its ``play_total`` attribute (a
     ``pyspark.sql.Observation``) holds ``{"total_plays": n}`` in ``.get``.
     """
-    clean = clean_play_log(spark, data_dir)
+    # The observation lives in a child session (same SparkContext), so the
+    # caller's session never carries observation state into later jobs.
+    child = spark.newSession()
+    clean = clean_play_log(child, data_dir)
     watched, obs = observed(clean, "play_total", F.count(F.lit(1)).alias("total_plays"))
     out = watched.groupBy("station").agg(F.count(F.lit(1)).alias("plays"))
     out.play_total = obs
