@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import month_label
-from spinlog.operators.topk import rank_within, top_k
+from spinlog.operators.prefix import row_number_within
+from spinlog.operators.topk import top_k
 
 SONG = ["artist", "title"]
 def _song_order():
@@ -26,14 +27,19 @@ def song_plays(clean: DataFrame) -> DataFrame:
 
 
 def artist_ranking(clean: DataFrame) -> DataFrame:
-    """Plays per (station, artist), ranked by plays then artist."""
+    """Plays per (station, artist), ranked by plays then artist.
+
+    The ranking is distributed: a station's artists are spread over several
+    range partitions instead of being sorted in one task.
+    """
     plays = clean.groupBy("station", "artist").agg(F.count(F.lit(1)).alias("plays"))
-    return rank_within(plays, ["station"], [F.col("plays").desc(), F.col("artist").asc()])
+    return row_number_within(plays, ["station"], [F.col("plays").desc(), F.col("artist").asc()]) \
+        .select("station", "artist", "plays", "rank")
 
 
 def song_ranking(clean: DataFrame) -> DataFrame:
-    """Plays per (station, song), ranked by plays, artist, title."""
-    return rank_within(song_plays(clean), ["station"], _song_order()) \
+    """Plays per (station, song), ranked by plays, artist, title (distributed ranking)."""
+    return row_number_within(song_plays(clean), ["station"], _song_order()) \
         .select("station", "artist", "title", "plays", "rank")
 
 

@@ -51,3 +51,17 @@ def test_running_total_matches_cumsum(spark):
         expected[k] = total
         total += v
     assert got == expected
+
+
+def test_row_number_within_matches_sorting(spark):
+    from spinlog.operators.prefix import row_number_within
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["A", "A", "A", "B", "C"]), f"s{i:03d}", rnd.randint(1, 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, s string, v bigint")
+    got = {(r.g, r.s): r.rank for r in
+           row_number_within(df, ["g"], [F.col("v").desc(), F.col("s").asc()], partitions=7).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        expected.update({(g, r[1]): i for i, r in enumerate(ordered, start=1)})
+    assert got == expected
