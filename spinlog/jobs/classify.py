@@ -17,12 +17,18 @@ CURVE_FRACTIONS = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
 
 def click_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid click examples; malformed lines are written to a quarantine table."""
-    lines = read_table(spark, data_dir, "click_lines")
-    quarantine = table_path(spark, data_dir, "click_lines_quarantine")
-    if not is_committed(spark, quarantine):
-        write_table(ex.malformed_click_lines(lines), quarantine)
-    return ex.click_examples(lines)
+    """Stage: valid click examples; malformed lines go to a quarantine table beside it.
+
+    Models read this table, so a filter on their output can never be pushed
+    into the line parsing and meet an unparsed line.
+    """
+    path = table_path(spark, data_dir, "click_examples")
+    if not is_committed(spark, path):
+        lines = read_table(spark, data_dir, "click_lines")
+        write_table(ex.malformed_click_lines(lines),
+                    table_path(spark, data_dir, "click_lines_quarantine"))
+        write_table(ex.click_examples(lines), path, ["file"])
+    return spark.read.parquet(path).select("line_id", "file", "event_ref", "label", "features")
 
 
 def phishing_examples(spark: SparkSession, data_dir: str) -> DataFrame:

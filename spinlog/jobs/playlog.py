@@ -34,7 +34,10 @@ def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     if not is_committed(spark, clean_path):
         raw = airplays(spark, data_dir)
         write_table(cleaning.quarantined_plays(raw), quarantine_path)
-        write_table(cleaning.clean_plays(raw), clean_path, ["station"])
+        # Sorting each task's rows by time keeps Parquet row-group ranges on
+        # epoch_s narrow, so date-range analyses skip most row groups.
+        clean = cleaning.clean_plays(raw).sortWithinPartitions("station", "epoch_s")
+        write_table(clean, clean_path, ["station"])
     return spark.read.parquet(clean_path).select(*cleaning.CLEAN_COLUMNS)
 
 

@@ -44,14 +44,20 @@ def _click_valid(fields: Column) -> Column:
 
 
 def click_examples(lines: DataFrame) -> DataFrame:
-    """Valid click lines as (line_id, file, event_ref, label, features[50])."""
+    """Valid click lines as (line_id, file, event_ref, label, features[50]).
+
+    Parsed values are null unless the line is valid, so no later predicate the
+    optimizer moves ahead of the validity filter can see a half-parsed line.
+    """
     rows = without_file_headers(lines).withColumn("_f", _fields(F.col("line")))
-    valid = rows.filter(_click_valid(F.col("_f")))
-    return valid.select(
-        "line_id", "file", F.get(F.col("_f"), 0).alias("event_ref"),
-        F.get(F.col("_f"), 1).cast("double").alias("label"),
-        F.transform(F.slice(F.col("_f"), 3, CLICK_FIELDS - 2), lambda x: x.cast("double"))
-        .alias("features"))
+    ok = _click_valid(F.col("_f"))
+    parsed = rows.select(
+        "line_id", "file", ok.alias("_ok"),
+        F.when(ok, F.get(F.col("_f"), 0)).alias("event_ref"),
+        F.when(ok, F.get(F.col("_f"), 1).try_cast("double")).alias("label"),
+        F.when(ok, F.transform(F.slice(F.col("_f"), 3, CLICK_FIELDS - 2),
+                               lambda x: x.try_cast("double"))).alias("features"))
+    return parsed.filter("_ok").drop("_ok")
 
 
 def malformed_click_lines(lines: DataFrame) -> DataFrame:
@@ -71,12 +77,16 @@ def _phishing_valid(fields: Column) -> Column:
 
 def phishing_examples(lines: DataFrame) -> DataFrame:
     """Phishing lines as (line_id, label 1.0 when the last value is 1 else 0.0, features)."""
-    rows = _phishing_rows(lines).filter(_phishing_valid(F.col("_f")))
+    rows = _phishing_rows(lines)
+    ok = _phishing_valid(F.col("_f"))
     n = F.size("_f")
-    return rows.select(
-        "line_id",
-        F.when(F.element_at("_f", -1).cast("int") == 1, 1.0).otherwise(0.0).alias("label"),
-        F.transform(F.slice("_f", 1, n - 1), lambda x: x.cast("double")).alias("features"))
+    parsed = rows.select(
+        "line_id", ok.alias("_ok"),
+        F.when(ok, F.when(F.element_at("_f", -1).try_cast("int") == 1, 1.0).otherwise(0.0))
+        .alias("label"),
+        F.when(ok, F.transform(F.slice("_f", 1, n - 1), lambda x: x.try_cast("double")))
+        .alias("features"))
+    return parsed.filter("_ok").drop("_ok")
 
 
 def malformed_phishing_lines(lines: DataFrame) -> DataFrame:
