@@ -9,6 +9,7 @@ merged into them replaces older records by key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlog.jobs.playlog import clean_play_log
 from spinlog.operators.stages import is_committed, stage
@@ -46,18 +47,38 @@ def merge_artist_fetches(spark: SparkSession, path: str, responses: DataFrame) -
     upsert(spark, path, rows, ["artist_id"], ["fetched_at"], ["bucket"], prefer="highest")
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feature_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
     path = table_path(spark, data_dir, "audio_features")
     if not is_committed(spark, path):
         merge_feature_fetches(spark, path, read_table(spark, data_dir, "feature_responses"))
-    return spark.read.parquet(path).select(*cat.FEATURE_COLUMNS)
+    return spark.read.parquet(path).select(*cat.FEATURE_COLUMNS, *(["bucket"] if keep_bucket else []))
 
 
-def _artist_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def _artist_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
     path = table_path(spark, data_dir, "artists")
     if not is_committed(spark, path):
         merge_artist_fetches(spark, path, read_table(spark, data_dir, "artist_responses"))
-    return spark.read.parquet(path).select(*cat.ARTIST_COLUMNS)
+    return spark.read.parquet(path).select(*cat.ARTIST_COLUMNS, *(["bucket"] if keep_bucket else []))
+
+
+def _needed(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of a bucketed catalogue table whose key is in ``keys`` (a chart-sized set).
+
+    The keys are broadcast with their bucket, so the join prunes the table's
+    bucket partitions and the big table is never shuffled.
+    """
+    wanted = keys.select(key).distinct().withColumn("bucket", hash_bucket(key, BUCKETS))
+    return table.join(F.broadcast(wanted), ["bucket", key], "left_semi").drop("bucket")
+
+
+def chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    matches = chart_matches(spark, data_dir).filter(F.col("track_id").isNotNull())
+    return _needed(_feature_table(spark, data_dir, True), matches, "track_id")
+
+
+def chart_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    matches = chart_matches(spark, data_dir).filter(F.col("artist_id").isNotNull())
+    return _needed(_artist_table(spark, data_dir, True), matches, "artist_id")
 
 
 def latest_audio_features(spark, data_dir):
@@ -71,8 +92,8 @@ def latest_artists(spark, data_dir):
 def enrich_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage: the enriched track table built from the matches, features and artists stages."""
     def build() -> DataFrame:
-        return cat.enrich_tracks(chart_matches(spark, data_dir), _feature_table(spark, data_dir),
-                                 _artist_table(spark, data_dir))
+        return cat.enrich_tracks(chart_matches(spark, data_dir), chart_features(spark, data_dir),
+                                 chart_artists(spark, data_dir))
     return stage(spark, table_path(spark, data_dir, "enriched_tracks"), build) \
         .select(*cat.ENRICHED_COLUMNS)
 
@@ -85,7 +106,7 @@ def chart_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_match_rate(spark, data_dir):
-    return cat.chart_match_rate(chart_matches(spark, data_dir), _feature_table(spark, data_dir),
+    return cat.chart_match_rate(chart_matches(spark, data_dir), chart_features(spark, data_dir),
                                 enrich_chart(spark, data_dir))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import month_label, utc_day, utc_hour, weekday_name
-from spinlog.operators.dedupe import keep_first
 
 SONG = ["station", "artist", "title"]
 
@@ -50,12 +49,18 @@ def new_songs_by_hour(first: DataFrame) -> DataFrame:
 
 
 def song_lifecycle(clean: DataFrame) -> DataFrame:
-    """Per (station, song): first and last day, plays, active days and busiest month."""
-    life = clean.groupBy(*SONG).agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.count(F.lit(1)).alias("plays"), F.count_distinct("day").alias("active_days"))
-    monthly = (clean.groupBy(*SONG, month_label("day").alias("peak_month"))
-               .agg(F.count(F.lit(1)).alias("peak_plays")))
-    peak = keep_first(monthly, SONG, ["peak_plays", "peak_month"], descending=["peak_plays"])
-    return life.join(peak, SONG).select(*SONG, "first_day", "last_day", "plays", "active_days",
-                                        "peak_month", "peak_plays")
+    """Per (station, song): first and last day, plays, active days and busiest month.
+
+    One aggregation of the plays by (station, song, month) feeds everything:
+    days of different months never coincide, so active days add up across
+    months, and the busiest month is the smallest (-plays, month) pair.
+    """
+    monthly = clean.groupBy(*SONG, month_label("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("_plays"), F.count_distinct("day").alias("_days"),
+        F.min("day").alias("_first"), F.max("day").alias("_last"))
+    peak = F.min(F.struct((-F.col("_plays")).alias("neg"), F.col("month"), F.col("_plays")))
+    return (monthly.groupBy(*SONG).agg(
+        F.min("_first").alias("first_day"), F.max("_last").alias("last_day"),
+        F.sum("_plays").alias("plays"), F.sum("_days").alias("active_days"), peak.alias("_peak"))
+        .select(*SONG, "first_day", "last_day", "plays", "active_days",
+                F.col("_peak.month").alias("peak_month"), F.col("_peak._plays").alias("peak_plays")))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from spinlog.operators.dedupe import keep_first
 from spinlog.plans.rotation import daily_song_plays
-from spinlog.plans.variety import daily_variety
 
 def _song():
     return F.struct("artist", "title")
@@ -44,17 +43,22 @@ def local_time_check(airplays: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def station_report(clean: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per station in either input: volume, variety, rotation and top artist."""
-    totals = clean.groupBy("station").agg(
-        F.count(F.lit(1)).alias("plays"), F.count_distinct(_song()).alias("songs"),
-        F.count_distinct("day").alias("active_days"))
-    variety = daily_variety(clean).groupBy("station").agg(F.avg("songs").alias("avg_daily_songs"))
-    rotation = daily_song_plays(clean).groupBy("station").agg(
+    """One row per station in either input: volume, variety, rotation and top artist.
+
+    Every measure derives from one aggregation of plays per (station, song,
+    day), so the clean plays are scanned and shuffled once.
+    """
+    daily = daily_song_plays(clean)
+    totals = daily.groupBy("station").agg(
+        F.sum("plays").alias("plays"), F.count_distinct("artist", "title").alias("songs"),
+        F.count_distinct("day").alias("active_days"),
         F.avg("plays").alias("mean_rotation"), F.max("plays").alias("max_daily_song_plays"))
-    artists = clean.groupBy("station", "artist").agg(F.count(F.lit(1)).alias("_plays"))
+    variety = (daily.groupBy("station", "day").agg(F.count(F.lit(1)).alias("_songs"))
+               .groupBy("station").agg(F.avg("_songs").alias("avg_daily_songs")))
+    artists = daily.groupBy("station", "artist").agg(F.sum("plays").alias("_plays"))
     top = keep_first(artists, ["station"], ["_plays", "artist"], descending=["_plays"]) \
         .select("station", F.col("artist").alias("top_artist"))
-    measures = totals.join(variety, "station").join(rotation, "station").join(top, "station")
+    measures = totals.join(variety, "station").join(top, "station")
     dims = stations.select("station", "name", "format")
     out = measures.join(dims, "station", "full")
     zero = F.lit(0).cast("long")
