@@ -64,11 +64,14 @@ def _artist_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False)
 def _needed(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of a bucketed catalogue table whose key is in ``keys`` (a chart-sized set).
 
-    The keys are broadcast with their bucket, so the join prunes the table's
-    bucket partitions and the big table is never shuffled.
+    Only the bucket partitions holding a wanted key are read, and the keys are
+    broadcast, so the big table is never shuffled.
     """
     wanted = keys.select(key).distinct().withColumn("bucket", hash_bucket(key, BUCKETS))
-    return table.join(F.broadcast(wanted), ["bucket", key], "left_semi").drop("bucket")
+    # At most BUCKETS small integers reach the driver; they prune partitions statically.
+    buckets = [r[0] for r in wanted.select("bucket").distinct().collect()]
+    return (table.filter(F.col("bucket").isin(buckets))
+            .join(F.broadcast(wanted), ["bucket", key], "left_semi").drop("bucket"))
 
 
 def chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
