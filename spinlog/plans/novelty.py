@@ -48,6 +48,15 @@ def new_songs_by_hour(first: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("new_songs")))
 
 
+def plays_by_slot(clean: DataFrame, slot: str = "weekday") -> DataFrame:
+    """Distinct (song, airing second) per station and weekday or hour: every play
+    counts, as the original report's "new songs" by slot did."""
+    key = weekday_name("day").alias("weekday") if slot == "weekday" \
+        else utc_hour("epoch_s").alias("hour")
+    return (clean.select("station", "artist", "title", "epoch_s", "day").distinct()
+            .groupBy("station", key).agg(F.count(F.lit(1)).alias("new_songs")))
+
+
 def song_lifecycle(clean: DataFrame) -> DataFrame:
     """Per (station, song): first and last day, plays, active days and busiest month.
 

@@ -38,9 +38,16 @@ def mean_rotation(daily: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("song_days"))
 
 
-def repeated_plays(clean: DataFrame) -> DataFrame:
-    """Each clean play whose (station, song, day) group holds two or more plays."""
-    w = Window.partitionBy(*SONG_DAY)
+def repeated_plays(clean: DataFrame, scope: str = "station") -> DataFrame:
+    """Each clean play whose (station, song, day) group holds two or more plays.
+
+    With ``scope='any'`` a play qualifies when its song was aired two or more
+    times that day on any station together (each play is still listed once).
+    """
+    if scope not in ("station", "any"):
+        raise ValueError("scope must be 'station' or 'any'")
+    keys = SONG_DAY if scope == "station" else ["artist", "title", "day"]
+    w = Window.partitionBy(*keys)
     return (clean.select("station", "epoch_s", "day", "artist", "title")
             .withColumn("plays_that_day", F.count(F.lit(1)).over(w))
             .filter(F.col("plays_that_day") >= 2))

@@ -22,8 +22,10 @@ def station_totals(clean: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(*SONG)).alias("songs"))
 
 
-def daily_play_volume(clean: DataFrame) -> DataFrame:
-    """Plays per station per UTC day with plays."""
+def daily_play_volume(clean: DataFrame, days_of_month: list[int] | None = None) -> DataFrame:
+    """Plays per station per UTC day with plays, optionally only on some days of the month."""
+    if days_of_month:
+        clean = clean.filter(F.dayofmonth("day").isin(days_of_month))
     return clean.groupBy("station", "day").agg(F.count(F.lit(1)).alias("plays"))
 
 

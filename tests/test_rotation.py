@@ -56,3 +56,9 @@ def test_pair_gaps_match_brute_force(spark):
     got = {(r.station, r.artist, r.gap_hours): r.pairs
            for r in rotation.pair_gap_histogram(clean).collect()}
     assert got == expected
+
+
+def test_repeated_plays_any_station_scope(spark):
+    got = rotation.repeated_plays(_one_song(spark), scope="any").collect()
+    assert sorted(r.station for r in got) == ["A", "A", "A", "B"]
+    assert {r.plays_that_day for r in got} == {4}
