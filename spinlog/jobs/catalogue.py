@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.jobs.playlog import clean_play_log
-from spinlog.operators.stages import is_committed, stage
+from spinlog.operators.stages import ensure, stage
 from spinlog.operators.upsert import hash_bucket, upsert
 from spinlog.plans import catalogue as cat
 from spinlog.plans import charts, profile
@@ -49,15 +49,15 @@ def merge_artist_fetches(spark: SparkSession, path: str, responses: DataFrame) -
 
 def _feature_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
     path = table_path(spark, data_dir, "audio_features")
-    if not is_committed(spark, path):
-        merge_feature_fetches(spark, path, read_table(spark, data_dir, "feature_responses"))
+    ensure(spark, path, lambda: merge_feature_fetches(
+        spark, path, read_table(spark, data_dir, "feature_responses")))
     return spark.read.parquet(path).select(*cat.FEATURE_COLUMNS, *(["bucket"] if keep_bucket else []))
 
 
 def _artist_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
     path = table_path(spark, data_dir, "artists")
-    if not is_committed(spark, path):
-        merge_artist_fetches(spark, path, read_table(spark, data_dir, "artist_responses"))
+    ensure(spark, path, lambda: merge_artist_fetches(
+        spark, path, read_table(spark, data_dir, "artist_responses")))
     return spark.read.parquet(path).select(*cat.ARTIST_COLUMNS, *(["bucket"] if keep_bucket else []))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.operators.stages import is_committed, stage, write_table
+from spinlog.operators.stages import ensure, stage, write_table
 from spinlog.plans import examples as ex
 from spinlog.plans import linear, models
 from spinlog.sources.tables import read_table
@@ -23,11 +23,13 @@ def click_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     into the line parsing and meet an unparsed line.
     """
     path = table_path(spark, data_dir, "click_examples")
-    if not is_committed(spark, path):
+    def write() -> None:
         lines = read_table(spark, data_dir, "click_lines")
         write_table(ex.malformed_click_lines(lines),
                     table_path(spark, data_dir, "click_lines_quarantine"))
         write_table(ex.click_examples(lines), path, ["file"])
+
+    ensure(spark, path, write)
     return spark.read.parquet(path).select("line_id", "file", "event_ref", "label", "features")
 
 

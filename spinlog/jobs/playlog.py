@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.operators.observe import observed
-from spinlog.operators.stages import is_committed, stage, write_table
+from spinlog.operators.stages import ensure, write_table
 from spinlog.plans import (charts, cleaning, novelty, overlap, rotation, stations as st,
                            variety, volume)
 from spinlog.sources.tables import read_table
@@ -31,13 +31,15 @@ def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     clean_path = table_path(spark, data_dir, "clean_plays")
     quarantine_path = table_path(spark, data_dir, "clean_plays_quarantine")
-    if not is_committed(spark, clean_path):
+    def write() -> None:
         raw = airplays(spark, data_dir)
         write_table(cleaning.quarantined_plays(raw), quarantine_path)
         # Sorting each task's rows by time keeps Parquet row-group ranges on
         # epoch_s narrow, so date-range analyses skip most row groups.
         clean = cleaning.clean_plays(raw).sortWithinPartitions("station", "epoch_s")
         write_table(clean, clean_path, ["station"])
+
+    ensure(spark, clean_path, write)
     return spark.read.parquet(clean_path).select(*cleaning.CLEAN_COLUMNS)
 
 

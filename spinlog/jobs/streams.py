@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.operators.stages import write_table
+from spinlog.operators.stages import exclusive, write_table
 from spinlog.plans.cleaning import CLEAN_COLUMNS
 from spinlog.sources.tables import read_table
 from spinlog.streaming import plays
@@ -51,25 +51,29 @@ def incremental_play_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = table_path(spark, data_dir, "incremental_plays")
     batches = ((b, raw.filter((F.col("human_date") >= lo) & (F.col("human_date") <= hi)))
                for b, lo, hi in scrape_quarters(raw))
-    merge_play_batches(spark, root, batches)
+    with exclusive(root):
+        merge_play_batches(spark, root, batches)
     return clean_from_slots(read_slots(spark, f"{root}/slots")).select(*CLEAN_COLUMNS)
 
 
+def _run(spark, data_dir, name, maintain) -> DataFrame:
+    root = table_path(spark, data_dir, name)
+    with exclusive(root):
+        return maintain(spark, data_dir, root)
+
+
 def streaming_clean_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = table_path(spark, data_dir, "stream_clean_plays")
-    return plays.maintain_clean_plays(spark, data_dir, root).select(*CLEAN_COLUMNS)
+    return _run(spark, data_dir, "stream_clean_plays", plays.maintain_clean_plays) \
+        .select(*CLEAN_COLUMNS)
 
 
 def streaming_hourly_station_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plays.maintain_hourly_station_plays(
-        spark, data_dir, table_path(spark, data_dir, "stream_hourly"))
+    return _run(spark, data_dir, "stream_hourly", plays.maintain_hourly_station_plays)
 
 
 def streaming_first_airings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plays.maintain_first_airings(
-        spark, data_dir, table_path(spark, data_dir, "stream_first_airings"))
+    return _run(spark, data_dir, "stream_first_airings", plays.maintain_first_airings)
 
 
 def streaming_note_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plays.maintain_note_word_counts(
-        spark, data_dir, table_path(spark, data_dir, "stream_note_words"))
+    return _run(spark, data_dir, "stream_note_words", plays.maintain_note_word_counts)
