@@ -80,18 +80,19 @@ def day_timeline(airplays: DataFrame, day: str) -> DataFrame:
 def play_quality_report(airplays: DataFrame, clean: DataFrame) -> DataFrame:
     """Per (station, UTC month) counts of the raw log's defects and of kept plays.
 
-    Each defect is counted by a grouped aggregate on its own grain and the
-    results meet on (station, month), so no step gathers a whole month.
+    The raw rows are grouped once by all their columns (exact repeats collapse
+    in the map-side partial step); every defect count derives from those
+    distinct rows and their multiplicities.
     """
     a = airplays.withColumn("month", month_label(utc_day("epoch_s")))
-    base = a.groupBy("station", "month").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(blank_song(a).cast("long")).alias("blank_songs"),
-        F.sum(((F.floor(F.col("human_date") / 1000)) > (F.col("epoch_s") + 86400)).cast("long"))
-        .alias("late_rows"))
-    distinct_rows = (a.groupBy(*a.columns).agg(F.lit(1).alias("_one"))
-                     .groupBy("station", "month").agg(F.count(F.lit(1)).alias("_distinct_rows")))
-    slots = (a.groupBy("station", "month", "epoch_s")
+    distinct = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_n"))
+    late = (F.floor(F.col("human_date") / 1000)) > (F.col("epoch_s") + 86400)
+    base = distinct.groupBy("station", "month").agg(
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("_distinct_rows"),
+        F.sum(F.when(blank_song(distinct), F.col("_n")).otherwise(0)).alias("blank_songs"),
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"))
+    slots = (distinct.groupBy("station", "month", "epoch_s")
              # A struct is never null, so songs with null parts are counted and equal.
              .agg(F.count_distinct(F.struct("artist", "title")).alias("_songs"))
              .groupBy("station", "month")
@@ -99,9 +100,7 @@ def play_quality_report(airplays: DataFrame, clean: DataFrame) -> DataFrame:
                   F.sum((F.col("_songs") > 1).cast("long")).alias("conflicting_slots")))
     kept = (clean.withColumn("month", month_label("day")).groupBy("station", "month")
             .agg(F.count(F.lit(1)).alias("kept_plays")))
-    out = (base.join(distinct_rows, ["station", "month"], "left")
-           .join(slots, ["station", "month"], "left")
-           .join(kept, ["station", "month"], "left"))
+    out = base.join(slots, ["station", "month"]).join(kept, ["station", "month"], "left")
     return out.select(
         "station", "month", "rows",
         (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats"),
