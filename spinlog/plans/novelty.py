@@ -50,7 +50,7 @@ def new_songs_by_hour(first: DataFrame) -> DataFrame:
 
 def plays_by_slot(clean: DataFrame, slot: str = "weekday") -> DataFrame:
     """Distinct (song, airing second) per station and weekday or hour: every play
-    counts, as the original report's "new songs" by slot did."""
+    counts, not only first airings (the older report's notion of "new songs" by slot)."""
     key = weekday_name("day").alias("weekday") if slot == "weekday" \
         else utc_hour("epoch_s").alias("hour")
     return (clean.select("station", "artist", "title", "epoch_s", "day").distinct()

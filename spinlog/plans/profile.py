@@ -110,7 +110,7 @@ def duration_distribution(tracks: DataFrame, below_minutes: int = 9) -> DataFram
 
 
 def mean_duration(tracks: DataFrame) -> DataFrame:
-    """True mean length in minutes, and the original report's formula, which adds
+    """True mean length in minutes, and the long-standing report formula, which adds
     the rounded tenths of the seconds part to minutes that already include it."""
     d = F.col("duration_ms")
     rows = tracks.filter(d.isNotNull())
