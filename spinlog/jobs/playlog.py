@@ -261,3 +261,7 @@ def approx_repeat_gap_quantiles(spark, data_dir):
 
 def approx_heavy_artists(spark, data_dir):
     return charts.heavy_artists(clean_play_log(spark, data_dir))
+
+
+def artist_rotation_share(spark, data_dir, k: int = 10):
+    return charts.artist_rotation_share(clean_play_log(spark, data_dir), k)

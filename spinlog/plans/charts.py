@@ -104,3 +104,18 @@ def heavy_artists(clean: DataFrame, share: float = 0.01) -> DataFrame:
     counts = clean.groupBy("artist").agg(F.count(F.lit(1)).alias("approx_plays"))
     total = counts.agg(F.sum("approx_plays"))
     return counts.filter(F.col("approx_plays") >= F.lit(share) * total.scalar())
+
+
+def artist_rotation_share(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Per station and month: plays, distinct artists, and the share of plays taken
+    by the k most played artists (ties to the lower artist), a measure of how
+    concentrated a station's playlist is."""
+    monthly = (clean.groupBy("station", month_label("day").alias("month"), "artist")
+               .agg(F.count(F.lit(1)).alias("plays")))
+    totals = monthly.groupBy("station", "month").agg(
+        F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("artists"))
+    top = (top_k(monthly, ["station", "month"], [F.col("plays").desc(), F.col("artist").asc()], k)
+           .groupBy("station", "month").agg(F.sum("plays").alias("top_artist_plays")))
+    return (totals.join(top, ["station", "month"])
+            .select("station", "month", "plays", "artists", "top_artist_plays",
+                    (F.lit(100.0) * F.col("top_artist_plays") / F.col("plays")).alias("top_share_pct")))
