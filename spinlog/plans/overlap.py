@@ -64,14 +64,13 @@ def shared_songs(clean: DataFrame, station: str = "KQZX") -> DataFrame:
     others = songs.filter(F.col("station") != station) \
         .withColumnRenamed("station", "other_station")
     both = others.join(mine, LC_SONG, "left_semi")
-    own_size = sizes.filter(F.col("station") == station) \
-        .select(F.col("station"), F.col("songs").alias("songs_station"))
+    # The chosen station's size is one value: a scalar subquery, not a join.
+    own_size = sizes.filter(F.col("station") == station).select("songs").scalar()
     other_size = sizes.select(F.col("station").alias("other_station"),
                               F.col("songs").alias("songs_other"))
     return (both.join(other_size, "other_station")
-            .withColumn("station", F.lit(station))
-            .join(F.broadcast(own_size), "station")
-            .select("station", "other_station", *LC_SONG, "songs_station", "songs_other"))
+            .select(F.lit(station).alias("station"), "other_station", *LC_SONG,
+                    own_size.alias("songs_station"), "songs_other"))
 
 
 def widest_reach(clean: DataFrame) -> DataFrame:
