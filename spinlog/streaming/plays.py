@@ -94,7 +94,11 @@ def maintain_first_airings(spark: SparkSession, data_dir: str, root: str,
             songs = songs.unionByName(before.select(*SONG))
         songs = songs.distinct().checkpoint(eager=True)
         merge_into_slots(spark, slots, batch)
-        clean = clean_from_slots(read_slots(spark, slots)).join(songs, SONG, "left_semi")
+        # Only the stations this batch touched are rescanned (a few station names
+        # from the station dimension, used as a static partition filter).
+        stations = [r[0] for r in songs.select("station").distinct().collect()]
+        touched_slots = read_slots(spark, slots).filter(F.col("station").isin(stations))
+        clean = clean_from_slots(touched_slots).join(songs, SONG, "left_semi")
         fresh = first_plays(clean).withColumn("_present", F.lit(True))
         # Touched songs with no clean play left get a tombstone row that removes them.
         keyed = songs.join(fresh, SONG, "left").select(
