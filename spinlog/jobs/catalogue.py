@@ -19,6 +19,8 @@ from spinlog.plans import charts, profile
 from spinlog.sources.tables import read_table
 from spinlog.workspace import table_path
 
+MATCHED = ["airplays", "search_responses"]
+ALL = [*MATCHED, "feature_responses", "artist_responses"]
 CHART_SIZE = 200
 BUCKETS = 32
 
@@ -28,7 +30,7 @@ def chart_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         chart = charts.top_songs(clean_play_log(spark, data_dir), CHART_SIZE)
         return cat.match_tracks(chart, read_table(spark, data_dir, "search_responses"))
-    return stage(spark, table_path(spark, data_dir, "chart_matches"), build)
+    return stage(spark, table_path(spark, data_dir, "chart_matches", MATCHED), build)
 
 
 def match_tracks(spark, data_dir):
@@ -48,14 +50,14 @@ def merge_artist_fetches(spark: SparkSession, path: str, responses: DataFrame) -
 
 
 def _feature_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
-    path = table_path(spark, data_dir, "audio_features")
+    path = table_path(spark, data_dir, "audio_features", ["feature_responses"])
     ensure(spark, path, lambda: merge_feature_fetches(
         spark, path, read_table(spark, data_dir, "feature_responses")))
     return spark.read.parquet(path).select(*cat.FEATURE_COLUMNS, *(["bucket"] if keep_bucket else []))
 
 
 def _artist_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
-    path = table_path(spark, data_dir, "artists")
+    path = table_path(spark, data_dir, "artists", ["artist_responses"])
     ensure(spark, path, lambda: merge_artist_fetches(
         spark, path, read_table(spark, data_dir, "artist_responses")))
     return spark.read.parquet(path).select(*cat.ARTIST_COLUMNS, *(["bucket"] if keep_bucket else []))
@@ -64,14 +66,13 @@ def _artist_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False)
 def _needed(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of a bucketed catalogue table whose key is in ``keys`` (a chart-sized set).
 
-    Only the bucket partitions holding a wanted key are read, and the keys are
-    broadcast, so the big table is never shuffled.
+    Only the bucket partitions holding a wanted key are read.
     """
     wanted = keys.select(key).distinct().withColumn("bucket", hash_bucket(key, BUCKETS))
     # At most BUCKETS small integers reach the driver; they prune partitions statically.
     buckets = [r[0] for r in wanted.select("bucket").distinct().collect()]
     return (table.filter(F.col("bucket").isin(buckets))
-            .join(F.broadcast(wanted), ["bucket", key], "left_semi").drop("bucket"))
+            .join(wanted, ["bucket", key], "left_semi").drop("bucket"))
 
 
 def chart_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,7 @@ def enrich_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         return cat.enrich_tracks(chart_matches(spark, data_dir), chart_features(spark, data_dir),
                                  chart_artists(spark, data_dir))
-    return stage(spark, table_path(spark, data_dir, "enriched_tracks"), build) \
+    return stage(spark, table_path(spark, data_dir, "enriched_tracks", ALL), build) \
         .select(*cat.ENRICHED_COLUMNS)
 
 
@@ -105,7 +106,7 @@ def chart_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage: one playlist table of matched chart URIs for all stations."""
     def build() -> DataFrame:
         return cat.playlist(chart_matches(spark, data_dir))
-    return stage(spark, table_path(spark, data_dir, "chart_playlist"), build)
+    return stage(spark, table_path(spark, data_dir, "chart_playlist", MATCHED), build)
 
 
 def chart_match_rate(spark, data_dir):
@@ -163,3 +164,7 @@ def genre_family_breakdown(spark, data_dir):
 
 def genre_diversity(spark, data_dir):
     return profile.genre_diversity(track_genres(spark, data_dir))
+
+
+def catalogue_refetch_gaps(spark, data_dir):
+    return cat.refetch_gaps(read_table(spark, data_dir, "search_responses"))

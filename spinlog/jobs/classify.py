@@ -22,11 +22,11 @@ def click_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     Models read this table, so a filter on their output can never be pushed
     into the line parsing and meet an unparsed line.
     """
-    path = table_path(spark, data_dir, "click_examples")
+    path = table_path(spark, data_dir, "click_examples", ["click_lines"])
     def write() -> None:
         lines = read_table(spark, data_dir, "click_lines")
         write_table(ex.malformed_click_lines(lines),
-                    table_path(spark, data_dir, "click_lines_quarantine"))
+                    table_path(spark, data_dir, "click_lines_quarantine", ["click_lines"]))
         write_table(ex.click_examples(lines), path, ["file"])
 
     ensure(spark, path, write)
@@ -50,17 +50,22 @@ def logistic_gd(spark, data_dir):
     return linear.weights_frame(spark, fit.weights, fit.steps)
 
 
+def _saved_fit(spark, data_dir, name: str, fit) -> list[float]:
+    """The numbers that ``fit()`` returns, fitted once for each state of the phishing lines."""
+    path = table_path(spark, data_dir, name, ["phishing_lines"])
+    saved = stage(spark, path, lambda: spark.createDataFrame(
+        [(i, float(v)) for i, v in enumerate(fit())], "place int, value double"))
+    return [r["value"] for r in saved.orderBy("place").collect()]
+
+
 def _holdout(spark, data_dir) -> DataFrame:
     """All rows with in_train, scored by gradient-descent logistic regression fitted
-    on the seeded 70% split; training rows are cached only while fitting."""
+    on the seeded 70% split; the weights are saved and shared by all reports."""
     u = ex.seeded_unit(F.col("line_id"), SEED)
     examples = phishing_examples(spark, data_dir).withColumn("in_train", u < TRAIN_FRACTION)
-    train = examples.filter("in_train").cache()
-    try:
-        fit = linear.fit_logistic_gd(train)
-    finally:
-        train.unpersist()
-    return linear.predict_linear(examples, fit.weights)
+    weights = _saved_fit(spark, data_dir, "holdout_weights",
+                         lambda: linear.fit_logistic_gd(examples.filter("in_train")).weights)
+    return linear.predict_linear(examples, weights)
 
 
 def holdout_accuracy(spark, data_dir):
@@ -104,30 +109,30 @@ def phishing_learning_curve(spark, data_dir, fractions=CURVE_FRACTIONS):
         out, "train_fraction double, train_rows bigint, test_rows bigint, accuracy double")
 
 
-def _perceptron(spark, data_dir):
-    examples = phishing_examples(spark, data_dir).cache()
-    try:
-        fit = linear.fit_perceptron(examples)
-    finally:
-        examples.unpersist()
-    return fit
+def _perceptron(spark, data_dir) -> tuple[list[float], float]:
+    """Weights and bias of the saved perceptron."""
+    def fit() -> list[float]:
+        found = linear.fit_perceptron(phishing_examples(spark, data_dir))
+        return [*found.weights, found.bias]
+
+    *weights, bias = _saved_fit(spark, data_dir, "perceptron_weights", fit)
+    return weights, bias
 
 
 def perceptron_phishing(spark, data_dir):
     """Perceptron weights (bias and f00..), plus its training accuracy as a row."""
-    fit = _perceptron(spark, data_dir)
+    weights, bias = _perceptron(spark, data_dir)
     examples = phishing_examples(spark, data_dir)
-    acc = (linear.boundary_scores(examples, fit.weights, fit.bias)
+    acc = (linear.boundary_scores(examples, weights, bias)
            .agg(F.avg(F.col("correct").cast("double"))).first()[0])
-    rows = [("bias", float(fit.bias))]
-    rows += [(f"f{j:02d}", float(w)) for j, w in enumerate(fit.weights)]
+    rows = [("bias", float(bias))]
+    rows += [(f"f{j:02d}", float(w)) for j, w in enumerate(weights)]
     rows.append(("training_accuracy", float(acc)))
     return spark.createDataFrame(rows, "term string, weight double")
 
 
 def boundary_scores(spark, data_dir):
-    fit = _perceptron(spark, data_dir)
-    return linear.boundary_scores(phishing_examples(spark, data_dir), fit.weights, fit.bias)
+    return linear.boundary_scores(phishing_examples(spark, data_dir), *_perceptron(spark, data_dir))
 
 
 def _click_frames(spark, data_dir):
@@ -158,7 +163,7 @@ def click_model_comparison(spark: SparkSession, data_dir: str, trials: int = 10)
         train, test = _click_frames(spark, data_dir)
         rows = models.compare_models(train, test, trials=trials, base_seed=SEED)
         return spark.createDataFrame(rows, models.COMPARISON_SCHEMA)
-    return stage(spark, table_path(spark, data_dir, f"click_model_comparison_{trials}"), build)
+    return stage(spark, table_path(spark, data_dir, f"click_model_comparison_{trials}", ["click_lines"]), build)
 
 
 def click_model_ranking(spark, data_dir):

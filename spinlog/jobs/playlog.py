@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.operators.observe import observed
@@ -24,23 +26,25 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write (once) and return the clean play table, partitioned by station.
+    """Write (once for each state of the log) and return the clean play table.
 
-    Slot winners with a blank artist or title go to a quarantine table beside it.
-    A rerun after a stop overwrites any uncommitted output, so rows never double.
+    All slot winners are written in one pass, partitioned by whether their artist or
+    title is blank and by station; blank ones are not plays. A rerun after a stop
+    overwrites any uncommitted output, so rows never double.
     """
-    clean_path = table_path(spark, data_dir, "clean_plays")
-    quarantine_path = table_path(spark, data_dir, "clean_plays_quarantine")
+    path = table_path(spark, data_dir, "slot_winners", ["airplays"])
+
     def write() -> None:
-        raw = airplays(spark, data_dir)
-        write_table(cleaning.quarantined_plays(raw), quarantine_path)
-        # Sorting each task's rows by time keeps Parquet row-group ranges on
-        # epoch_s narrow, so date-range analyses skip most row groups.
-        clean = cleaning.clean_plays(raw).sortWithinPartitions("station", "epoch_s")
-        write_table(clean, clean_path, ["station"])
+        winners = cleaning.slot_winners(airplays(spark, data_dir))
+        rows = cleaning.as_clean(winners).withColumn("blank", cleaning.blank_song(winners))
+        # Rebalancing gives a small station one file and splits a large one. Rows sorted by
+        # time let date-range analyses skip most row groups.
+        write_table(rows.hint("rebalance", "station").sortWithinPartitions("blank", "station", "epoch_s"),
+                    path, ["blank", "station"])
 
-    ensure(spark, clean_path, write)
-    return spark.read.parquet(clean_path).select(*cleaning.CLEAN_COLUMNS)
+    ensure(spark, path, write)
+    return (spark.read.schema(cleaning.STORED).parquet(path).filter(~F.col("blank"))
+            .select(*cleaning.CLEAN_COLUMNS))
 
 
 def earliest_plays(spark, data_dir, n: int = 10):
@@ -60,7 +64,7 @@ def day_timeline(spark, data_dir, day: str = "2016-04-18"):
 
 
 def play_quality_report(spark, data_dir):
-    return cleaning.play_quality_report(airplays(spark, data_dir), clean_play_log(spark, data_dir))
+    return cleaning.play_quality_report(airplays(spark, data_dir))
 
 
 def station_totals(spark, data_dir):
@@ -107,6 +111,10 @@ def pair_gap_histogram(spark, data_dir):
     return rotation.pair_gap_histogram(clean_play_log(spark, data_dir))
 
 
+def network_gap_histogram(spark, data_dir):
+    return rotation.pair_gap_histogram(clean_play_log(spark, data_dir), scope="any")
+
+
 def mean_pair_gap(spark, data_dir):
     return rotation.mean_pair_gap(pair_gap_histogram(spark, data_dir))
 
@@ -115,8 +123,12 @@ def min_repeat_gap(spark, data_dir):
     return rotation.min_repeat_gap(clean_play_log(spark, data_dir))
 
 
-def daily_variety(spark, data_dir):
-    return variety.daily_variety(clean_play_log(spark, data_dir))
+def daily_variety(spark, data_dir, days_of_month: Sequence[int] | None = None):
+    return variety.daily_variety(clean_play_log(spark, data_dir), days_of_month)
+
+
+def station_daypart_profile(spark, data_dir):
+    return variety.daypart_profile(clean_play_log(spark, data_dir))
 
 
 def monthly_variety(spark, data_dir):
@@ -144,6 +156,10 @@ def seasonal_top_songs(spark, data_dir):
     return charts.seasonal_top_songs(clean_play_log(spark, data_dir))
 
 
+def weekly_station_chart(spark, data_dir, k: int = 10):
+    return charts.weekly_chart(clean_play_log(spark, data_dir), k)
+
+
 def station_chart_trend(spark, data_dir, k: int = 10):
     clean = clean_play_log(spark, data_dir)
     return charts.chart_trend(clean, charts.top_songs(clean, k))

@@ -19,13 +19,17 @@ from spinlog.workspace import table_path
 
 
 def scrape_quarters(airplays: DataFrame) -> list[tuple[str, int, int]]:
-    """(batch id, first, last human_date) of each calendar quarter of scrape time."""
-    q = F.concat(F.year(F.timestamp_millis("human_date")).cast("string"), F.lit("-Q"),
-                 F.quarter(F.timestamp_millis("human_date")).cast("string"))
-    spans = (airplays.groupBy(q.alias("batch_id"))
-             .agg(F.min("human_date").alias("lo"), F.max("human_date").alias("hi"))
-             .orderBy("batch_id").collect())
-    return [(r["batch_id"], r["lo"], r["hi"]) for r in spans]
+    """(batch id, first, last human_date) of each calendar quarter of scrape time.
+
+    The id holds the number and a digest of the quarter's rows, so a quarter that gained
+    or changed rows is a new batch.
+    """
+    scraped = F.timestamp_millis("human_date")
+    digest = F.sum(F.pmod(F.xxhash64(*airplays.columns), F.lit(1 << 31)))
+    spans = (airplays.groupBy(F.year(scraped).alias("y"), F.quarter(scraped).alias("q"))
+             .agg(F.min("human_date").alias("lo"), F.max("human_date").alias("hi"),
+                  F.count(F.lit(1)).alias("n"), digest.alias("digest")).orderBy("y", "q").collect())
+    return [(f"{r['y']}-Q{r['q']}-{r['n']}-{r['digest']}", r["lo"], r["hi"]) for r in spans]
 
 
 def merge_play_batches(spark: SparkSession, root: str, batches) -> None:

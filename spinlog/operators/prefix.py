@@ -57,43 +57,22 @@ def row_number_within(df: DataFrame, groups: list[str], order: list[Column], nam
     """Add ``name`` = 1, 2, ... within each group in ``order``, without a per-group task.
 
     Rows are range-partitioned on (groups, order), so a large group spreads over
-    several partitions. Each partition numbers its rows per group in one pass;
-    a small table of (partition, group, rows) turns into per-group offsets that
-    are joined back. ``order`` must make rows unique within a group.
+    several partitions. Row ids ascend within a partition, so a row's place there
+    is its id less the group's first; a small table of (partition, group, rows)
+    gives what lies before. ``order`` must make rows unique within a group.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc() for g in groups] + list(order)
-    sorted_rows = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-                   .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(sorted_rows.schema.fields + [T.StructField("_local", T.LongType())])
-
-    def local_numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, carried = None, 0
-        for batch in batches:
-            if batch.empty:
-                yield batch.assign(_local=pd.Series(dtype="int64"))
-                continue
-            key_frame = batch[groups]
-            local = key_frame.groupby(groups, sort=False, dropna=False).cumcount().astype("int64") + 1
-            first_key = tuple(key_frame.iloc[0])
-            if last_key is not None and first_key == last_key:
-                same = (key_frame == pd.Series(first_key, index=groups)).all(axis=1)
-                # Only the leading run can continue the previous batch's group.
-                lead = same.cumprod().astype(bool)
-                local = local + lead.astype("int64") * carried
-            batch["_local"] = local.astype("int64")
-            last_key = tuple(key_frame.iloc[-1])
-            tail = (key_frame == pd.Series(last_key, index=groups)).all(axis=1)
-            carried = int(batch.loc[tail, "_local"].max())
-            yield batch
-
-    local = sorted_rows.mapInPandas(local_numbers, schema).checkpoint(eager=True)
-    sizes = local.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    local = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+             .withColumn("_id", F.monotonically_increasing_id())
+             .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    sizes = local.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", *groups,
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_off"))
-    return (local.join(F.broadcast(offsets), ["_pid", *groups])
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_off"))
+    offsets = sizes.select(F.col("_pid").alias("_p"), *[F.col(g).alias(f"_g_{g}") for g in groups],
+                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_off"))
+    same = F.col("_pid") == F.col("_p")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    return local.join(offsets, same).withColumn(name, (F.col("_off") + F.col("_id")).cast("int")).select(*df.columns, name)

@@ -1,14 +1,15 @@
 """Upsert into a partitioned Parquet table without a table format.
 
-Only the partitions that the new rows touch are read, merged and rewritten,
-through Spark's dynamic partition overwrite, which swaps each rewritten
-partition in at job commit. The merged rows are checkpointed to the shared
-checkpoint folder first, so the rewrite never reads the files it replaces.
-Merging the same rows twice leaves the table unchanged.
+Only the partitions that the new rows touch are read, merged and rewritten. The
+merged partitions are first written completely to a folder beside the table, then
+put in place by Spark's dynamic partition overwrite. If a run stops in between,
+the next one puts them in place again before it does anything else, so no old row
+is lost. Merging the same rows twice leaves the table unchanged.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from spinlog.operators.dedupe import keep_first, keep_last
 from spinlog.operators.stages import is_committed
-from spinlog.workspace import checkpoint_root
+
+
+_WRITE, _PARTITIONS = "_write_id", "_partitioned_by"
 
 
 def hash_bucket(col: str, buckets: int) -> F.Column:
@@ -46,10 +49,30 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
         merged = choose(updates)
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
-    checkpoint_root(spark)
-    existing = spark.read.parquet(path).select(*updates.columns)
+    recover(spark, path)
+    existing = spark.read.schema(updates.schema).parquet(path).select(*updates.columns)
     touched = updates.select(*partition_by).distinct()
-    old = existing.join(touched, list(partition_by), "left_semi")
-    merged = choose(old.unionByName(updates)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    # Months or buckets: a short list, which lets Spark skip all other partitions.
+    last = partition_by[-1]
+    values = [r[0] for r in touched.select(last).distinct().collect()]
+    wanted = F.col(last).isin([v for v in values if v is not None])
+    existing = existing.filter(wanted | F.col(last).isNull() if None in values else wanted)
+    same = [existing[c].eqNullSafe(touched[c]) for c in partition_by]
+    merged = choose(existing.join(touched, same, "left_semi").unionByName(updates))
+    (merged.withColumns({_WRITE: F.lit(uuid.uuid4().hex), _PARTITIONS: F.lit(",".join(partition_by))})
+     .write.mode("overwrite").parquet(f"{path}-next"))
+    recover(spark, path)
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Puts merged partitions in place that were written beside the table but not yet applied."""
+    pending, applied = f"{path}-next", f"{path}-applied"
+    if not is_committed(spark, pending):
+        return
+    rows = spark.read.parquet(pending)
+    write = rows.select(_WRITE, _PARTITIONS).first()
+    if write is None or (is_committed(spark, applied) and spark.read.parquet(applied).first()[0] == write[0]):
+        return
+    (rows.drop(_WRITE, _PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*write[1].split(",")).parquet(path))
+    spark.createDataFrame([(write[0],)], f"{_WRITE} string").write.mode("overwrite").parquet(applied)

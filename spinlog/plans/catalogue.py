@@ -2,9 +2,8 @@
 
 Response tables hold one row per fetch attempt with a raw JSON body. Only
 status-200 bodies that are valid JSON are usable, and for each key the latest
-usable fetch wins. Chart keys are broadcast into the response scan before any
-JSON is parsed (a chart has at most k rows per station), so bodies of songs
-outside the charts are never parsed.
+usable fetch wins. Responses are reduced to chart keys before any JSON is parsed, so
+bodies of songs outside the charts are never parsed.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def latest_search_results(responses: DataFrame, keys: DataFrame | None = None) -
     """
     ok = responses.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
     if keys is not None:
-        ok = ok.join(F.broadcast(keys), "search_key", "left_semi")
+        ok = ok.join(keys, "search_key", "left_semi")
     parsed = ok.select("search_key", "fetched_at", "response_id",
                        parse_body(F.col("body"), SEARCH_BODY).alias("_b"))
     usable = parsed.filter(is_valid(F.col("_b"))).select(
@@ -114,3 +113,22 @@ def chart_match_rate(matches: DataFrame, features: DataFrame, enriched: DataFram
     return (stages.join(done, "station", "left")
             .select("station", "chart_entries", "searched", "matched", "with_features",
                     F.coalesce("enriched", F.lit(0).cast("long")).alias("enriched")))
+
+
+def refetch_gaps(responses: DataFrame) -> DataFrame:
+    """Per search key: attempts, failures before the first usable response and the delay until it."""
+    body = parse_body(F.col("body"), SEARCH_BODY)
+    usable = F.coalesce((F.col("http_status") == 200) & is_valid(body), F.lit(False))
+    tries = responses.select("search_key", "fetched_at", "response_id", usable.alias("_ok"))
+    place = F.struct("fetched_at", "response_id")
+    first = tries.groupBy("search_key").agg(
+        F.count(F.lit(1)).alias("attempts"), F.min("fetched_at").alias("_begun"),
+        F.min(F.when(F.col("_ok"), place)).alias("_first"))
+    earlier = (tries.join(first.select("search_key", "_first"), "search_key")
+               .filter(F.col("_first").isNull() | (place < F.col("_first")))
+               .groupBy("search_key").agg(F.count(F.lit(1)).alias("_failures")))
+    found = F.col("_first.fetched_at")
+    micros = F.unix_micros(found) - F.unix_micros("_begun")
+    return first.join(earlier, "search_key", "left").select(
+        "search_key", "attempts", F.coalesce("_failures", F.lit(0).cast("long")).alias("failures"),
+        found.alias("first_usable_at"), (micros / 1e6).alias("delay_s"))

@@ -2,18 +2,18 @@
 
 A song is (artist, title) spelled exactly. Ranking ties go to the lower
 artist, then the lower title, in code-point order, so every rank is unique.
-Charts hold at most k rows per station, which bounds the size of every side
-joined by broadcast here.
+Charts hold at most k rows per station; whether such a chart is broadcast is left
+to Spark, which knows its size.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinlog.functions.calendar import month_label
+from spinlog.functions.calendar import month_label, week_start
 from spinlog.operators.prefix import row_number_within
 from spinlog.operators.topk import top_k
 
@@ -69,10 +69,9 @@ def seasonal_top_songs(clean: DataFrame, start: str = "2016-07-01", end: str = "
 def chart_trend(clean: DataFrame, chart: DataFrame) -> DataFrame:
     """Monthly plays over the whole log of each charted song on its own station.
 
-    The chart (at most k rows per station) is broadcast, so plays of uncharted
-    songs are dropped before any shuffle.
+    The chart is far smaller than the log, so Spark drops plays of uncharted songs early.
     """
-    keys = F.broadcast(chart.select("station", *SONG, F.col("rank").alias("chart_rank")))
+    keys = chart.select("station", *SONG, F.col("rank").alias("chart_rank"))
     charted = clean.join(keys, ["station", *SONG], "inner")
     return (charted.groupBy("station", "chart_rank", *SONG, month_label("day").alias("month"))
             .agg(F.count(F.lit(1)).alias("plays")))
@@ -88,7 +87,7 @@ def shared_hits(chart: DataFrame) -> DataFrame:
 
 def shared_artist_trend(clean: DataFrame, hits: DataFrame) -> DataFrame:
     """Monthly plays on all stations of every song by an artist found in ``hits``."""
-    artists = F.broadcast(hits.select("artist").distinct())
+    artists = hits.select("artist").distinct()
     plays = clean.join(artists, "artist", "left_semi")
     return (plays.groupBy(*SONG, month_label("day").alias("month"))
             .agg(F.count(F.lit(1)).alias("plays")))
@@ -119,3 +118,19 @@ def artist_rotation_share(clean: DataFrame, k: int = 10) -> DataFrame:
     return (totals.join(top, ["station", "month"])
             .select("station", "month", "plays", "artists", "top_artist_plays",
                     (F.lit(100.0) * F.col("top_artist_plays") / F.col("plays")).alias("top_share_pct")))
+
+
+def weekly_chart(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Each station's top k songs per UTC week, with last week's rank, best rank and weeks charted.
+
+    History windows run over charts only, at most k rows per station and week.
+    """
+    plays = clean.groupBy("station", week_start("day").alias("week"), *SONG).agg(F.count(F.lit(1)).alias("plays"))
+    charted = top_k(plays, ["station", "week"], _song_order(), k)
+    history = Window.partitionBy("station", *SONG).orderBy("week")
+    so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    week_before = F.lag("week").over(history) == F.date_sub("week", 7)
+    return charted.select(
+        "station", "week", F.col("rank"), *SONG, "plays",
+        F.when(week_before, F.lag("rank").over(history)).alias("previous_rank"),
+        F.min("rank").over(so_far).alias("peak_rank"), F.count(F.lit(1)).over(so_far).alias("weeks_charted"))

@@ -19,6 +19,9 @@ from spinlog.operators.dedupe import keep_first
 
 SLOT = ["station", "epoch_s"]
 SLOT_ORDER = ["human_date", "artist", "title"]
+#: Declared for reading the stored table back, so that a station such as '007' stays text.
+STORED = ("station string, epoch_s bigint, aired_at timestamp, day date, human_date bigint, artist string, "
+          "title string, all_artists string, blank boolean")
 CLEAN_COLUMNS = ["station", "epoch_s", "aired_at", "day", "human_date", "artist", "title",
                  "all_artists"]
 
@@ -77,33 +80,30 @@ def day_timeline(airplays: DataFrame, day: str) -> DataFrame:
             .select("station", "epoch_s", hour_label("epoch_s", " ").alias("hour_label"), "rows"))
 
 
-def play_quality_report(airplays: DataFrame, clean: DataFrame) -> DataFrame:
+def play_quality_report(airplays: DataFrame) -> DataFrame:
     """Per (station, UTC month) counts of the raw log's defects and of kept plays.
 
-    The raw rows are grouped once by all their columns (exact repeats collapse
-    in the map-side partial step); every defect count derives from those
-    distinct rows and their multiplicities.
+    One chain of groupings over one scan: equal rows, then slots, then months. Each
+    step has a map-side part, so repeats collapse before they are moved.
     """
-    a = airplays.withColumn("month", month_label(utc_day("epoch_s")))
+    a = airplays.withColumn("_month", month_label(utc_day("epoch_s")))
+    a = a.filter(F.col("station").isNotNull() & F.col("_month").isNotNull())
     distinct = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_n"))
-    late = (F.floor(F.col("human_date") / 1000)) > (F.col("epoch_s") + 86400)
-    base = distinct.groupBy("station", "month").agg(
+    late = F.floor(F.col("human_date") / 1000) > F.col("epoch_s").cast("long") + 86400
+    song = F.struct("artist", "title")
+    slots = distinct.groupBy("station", "_month", "epoch_s").agg(
         F.sum("_n").alias("rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
+        # A struct is never null, so songs with null parts are compared like others.
+        (F.min(song) != F.max(song)).alias("_conflict"),
         F.sum(F.when(blank_song(distinct), F.col("_n")).otherwise(0)).alias("blank_songs"),
-        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"))
-    slots = (distinct.groupBy("station", "month", "epoch_s")
-             # A struct is never null, so songs with null parts are counted and equal.
-             .agg(F.count_distinct(F.struct("artist", "title")).alias("_songs"))
-             .groupBy("station", "month")
-             .agg(F.count(F.lit(1)).alias("_slots"),
-                  F.sum((F.col("_songs") > 1).cast("long")).alias("conflicting_slots")))
-    kept = (clean.withColumn("month", month_label("day")).groupBy("station", "month")
-            .agg(F.count(F.lit(1)).alias("kept_plays")))
-    out = base.join(slots, ["station", "month"]).join(kept, ["station", "month"], "left")
-    return out.select(
-        "station", "month", "rows",
-        (F.col("rows") - F.col("_distinct_rows")).alias("exact_repeats"),
-        (F.col("rows") - F.col("_slots")).alias("slot_collisions"),
-        "conflicting_slots", "blank_songs", "late_rows",
-        F.coalesce(F.col("kept_plays"), F.lit(0).cast("long")).alias("kept_plays"))
+        F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"),
+        F.min(F.struct(*SLOT_ORDER)).alias("_winner"))
+    kept = ~(is_blank(F.col("_winner.artist")) | is_blank(F.col("_winner.title")))
+    return slots.groupBy("station", F.col("_month").alias("month")).agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("rows") - F.sum("_distinct_rows")).alias("exact_repeats"),
+        (F.sum("rows") - F.count(F.lit(1))).alias("slot_collisions"),
+        F.count_if("_conflict").alias("conflicting_slots"),
+        F.sum("blank_songs").alias("blank_songs"), F.sum("late_rows").alias("late_rows"),
+        F.count_if(kept).alias("kept_plays"))

@@ -26,26 +26,16 @@ def catalogue_sizes(songs: DataFrame) -> DataFrame:
     return songs.groupBy("station").agg(F.count(F.lit(1)).alias("songs"))
 
 
-def _station_pairs(stations: F.Column) -> F.Column:
-    """All (a, b) with a before b in a sorted array of stations."""
-    n = F.size(stations)
-    return F.flatten(F.transform(
-        F.sequence(F.lit(1), n - 1),
-        lambda i: F.transform(F.slice(stations, i + 1, n - i),
-                              lambda b: F.struct(F.element_at(stations, i).alias("station_a"),
-                                                 b.alias("station_b")))))
-
-
 def station_overlap(clean: DataFrame) -> DataFrame:
     """Shared lower-cased songs per station pair and the share of each catalogue."""
     songs = lower_songs(clean)
     sets = (songs.groupBy(*LC_SONG).agg(F.sort_array(F.collect_set("station")).alias("_set"))
             .filter(F.size("_set") >= 2)
             .groupBy("_set").agg(F.count(F.lit(1)).alias("_n")))
-    pairs = (sets.select(F.explode(_station_pairs(F.col("_set"))).alias("_p"), "_n")
-             .groupBy(F.col("_p.station_a").alias("station_a"),
-                      F.col("_p.station_b").alias("station_b"))
-             .agg(F.sum("_n").alias("shared_songs")))
+    # Two steps, so that no row holds more than one entry per station.
+    firsts = sets.select(F.posexplode("_set").alias("_i", "station_a"), "_set", "_n")
+    pairs = (firsts.select("station_a", F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("station_b"), "_n")
+             .groupBy("station_a", "station_b").agg(F.sum("_n").alias("shared_songs")))
     sizes = catalogue_sizes(songs)
     sa = sizes.select(F.col("station").alias("station_a"), F.col("songs").alias("songs_a"))
     sb = sizes.select(F.col("station").alias("station_b"), F.col("songs").alias("songs_b"))

@@ -2,8 +2,8 @@
 
 A (station, song, day) group can never exceed 86,400 clean plays, because a
 station has one clean play per second. Windows over that key are therefore
-bounded, however skewed stations or songs are. Pair statistics are counted
-with sliding range windows instead of a self-join, so no step ever emits the
+bounded, however skewed stations or songs are. Pair statistics are differences
+of running counts instead of a self-join, so no step emits or visits the
 quadratic set of play pairs.
 """
 
@@ -53,32 +53,47 @@ def repeated_plays(clean: DataFrame, scope: str = "station") -> DataFrame:
             .filter(F.col("plays_that_day") >= 2))
 
 
-def _pair_gap_counts(clean: DataFrame) -> DataFrame:
-    """Per play p, an array whose element g counts the other same-day plays q of its
-    song on its station with round(|t(p) - t(q)| / 3600) = g, half away from zero.
+def _gap_counts(seconds: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``_by_gap``: element g counts the other plays of the group that lie
+    round(|t - t'| / 3600) = g hours away, half away from zero.
 
-    round(|d| / 3600) = g exactly when 3600 g - 1800 <= |d| <= 3600 g + 1799, so
-    each element is the difference of two sliding range counts.
+    Each element is a difference of running counts up to a shifted time, so a group
+    takes time in proportion to its plays. A group has one row per second of a day at most.
     """
-    repeats = repeated_plays(clean)
-    order = Window.partitionBy(*SONG_DAY).orderBy("epoch_s")
-    within = []
-    for g in range(MAX_GAP_HOURS):
-        bound = 3600 * g + 1799
-        within.append(F.count(F.lit(1)).over(order.rangeBetween(-bound, bound)))
-    # within[g] counts plays q (p included) with |d| <= 3600 g + 1799.
-    counts = [within[0] - 1]
-    counts += [within[g] - within[g - 1] for g in range(1, MAX_GAP_HOURS)]
-    counts.append(F.col("plays_that_day") - within[MAX_GAP_HOURS - 1])
-    return repeats.select("station", "artist", "title",
-                          F.array(*[c.cast("long") for c in counts]).alias("_by_gap"))
-
-
-def pair_gap_histogram(clean: DataFrame) -> DataFrame:
-    """Ordered same-day play pairs per (station, song, rounded gap in hours)."""
-    per_play = _pair_gap_counts(clean)
-    gaps = per_play.select("station", "artist", "title",
-                           F.posexplode("_by_gap").alias("gap_hours", "pairs"))
+    group = Window.partitionBy(*keys)
+    order = group.orderBy("epoch_s")
+
+    def until(shift: int) -> F.Column:
+        plays = F.sum("_plays").over(order.rangeBetween(Window.unboundedPreceding, shift))
+        return F.coalesce(plays, F.lit(0).cast("long"))
+
+    rows = seconds.withColumn("_all", F.sum("_plays").over(group)).filter(F.col("_all") > 1)
+    # g hours ahead: 3600 g - 1800 to 3600 g + 1799 seconds; the same behind.
+    edges = [3600 * g + 1799 for g in range(MAX_GAP_HOURS)]
+    ahead = [until(0), *(until(e) for e in edges), F.col("_all")]
+    behind = [until(-1), *(until(-e - 1) for e in edges), F.lit(0).cast("long")]
+    counts = [ahead[g + 1] - ahead[g] + behind[g] - behind[g + 1] for g in range(MAX_GAP_HOURS + 1)]
+    return rows.withColumn("_by_gap", F.array(*counts))
+
+
+def pair_gap_histogram(clean: DataFrame, scope: str = "station") -> DataFrame:
+    """Ordered same-day play pairs per (station, song, rounded gap in hours).
+
+    With ``scope='any'`` the other play may be on any station; the station is that of
+    the first play of the ordered pair. Plays in the same second make no pair.
+    """
+    if scope not in ("station", "any"):
+        raise ValueError("scope must be 'station' or 'any'")
+    keys = SONG_DAY if scope == "station" else ["artist", "title", "day"]
+    if scope == "station":
+        seconds = clean.select(*keys, "epoch_s", F.lit(1).alias("_plays"), F.array("station").alias("_stations"))
+    else:
+        # One row per second, whatever the number of stations, keeps hot songs small.
+        seconds = clean.groupBy(*keys, "epoch_s").agg(
+            F.count(F.lit(1)).alias("_plays"), F.collect_list("station").alias("_stations"))
+    gaps = _gap_counts(seconds, keys).select(
+        F.explode("_stations").alias("station"), "artist", "title", "_by_gap")
+    gaps = gaps.select("station", "artist", "title", F.posexplode("_by_gap").alias("gap_hours", "pairs"))
     return (gaps.filter(F.col("pairs") > 0)
             .groupBy("station", "artist", "title", F.col("gap_hours").cast("long").alias("gap_hours"))
             .agg(F.sum("pairs").alias("pairs")))

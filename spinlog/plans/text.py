@@ -13,6 +13,10 @@ from spinlog.functions.text import normalize, raw_tokens, words
 from spinlog.operators.prefix import running_total_before
 from spinlog.operators.topk import top_k
 
+#: Ranks of one token that are listed by one row.
+RANK_BLOCK = 10_000
+
+
 def _word_order():
     return [F.col("occurrences").desc(), F.col("word").asc()]
 
@@ -70,5 +74,8 @@ def first_words(lines: DataFrame) -> DataFrame:
     starts = running_total_before(counts, "token", "_c", "_before")
     wanted = starts.filter(F.col("_before") < limit)
     last = F.least(F.col("_before") + F.col("_c"), limit)
-    return (wanted.select(F.explode(F.sequence(F.col("_before") + 1, last)).alias("rank"), "token")
-            .select(F.col("rank").cast("long"), "token"))
+    # A frequent token's ranks are dealt out in blocks, so no row or task holds all of them.
+    blocks = wanted.select("token", last.alias("_last"), F.explode(
+        F.sequence(F.col("_before") + 1, last, F.lit(RANK_BLOCK).cast("long"))).alias("_from")).repartition("_from")
+    until = F.least(F.col("_last"), F.col("_from") + RANK_BLOCK - 1)
+    return blocks.select(F.explode(F.sequence("_from", until)).alias("rank"), "token")

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions.calendar import month_label
+from spinlog.functions.calendar import month_label, utc_hour, weekday_name
 from spinlog.functions.rounding import round_ratio
 
 def _song():
     return F.struct("artist", "title")
 
 
-def daily_variety(clean: DataFrame) -> DataFrame:
-    """Distinct exact songs per station per UTC day with plays."""
+def daily_variety(clean: DataFrame, days_of_month: Sequence[int] | None = None) -> DataFrame:
+    """Distinct exact songs per station per UTC day with plays, on chosen days of the month if given."""
+    if days_of_month is not None:
+        clean = clean.filter(F.day("day").isin(list(days_of_month)))
     return clean.groupBy("station", "day").agg(F.count_distinct(_song()).alias("songs"))
 
 
@@ -44,3 +48,13 @@ def approx_station_variety(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (both.groupBy("station", "month")
             .agg(F.greatest(F.approx_count_distinct("_song", rsd), F.lit(1)).cast("long")
                  .alias("approx_songs")))
+
+
+def daypart_profile(clean: DataFrame) -> DataFrame:
+    """Plays and distinct exact songs per station, weekday and quarter of the UTC day."""
+    parts = F.array(*map(F.lit, ("night", "morning", "midday", "evening")))
+    daypart = F.get(parts, F.floor(utc_hour("epoch_s") / 6).cast("int"))
+    songs = (clean.groupBy("station", weekday_name("day").alias("weekday"), daypart.alias("daypart"), "artist", "title")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    return songs.groupBy("station", "weekday", "daypart").agg(
+        F.sum("_n").alias("plays"), F.count(F.lit(1)).alias("songs"))

@@ -10,23 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.functions.calendar import hour_start
-from spinlog.operators.stages import is_committed
+from spinlog.functions.calendar import hour_start, month_label, utc_day
+from spinlog.operators.stages import is_committed, stage
 from spinlog.operators.upsert import hash_bucket, upsert
 from spinlog.plans.novelty import first_plays
 from spinlog.sources.tables import AIRPLAYS, NOTES_LINES
 from spinlog.streaming.slots import (clean_from_slots, merge_into_slots, read_slots, slot_rows)
 
 SONG = ["station", "artist", "title"]
+FILES_PER_BATCH = 64
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Read table ``name`` in ``data_dir`` as a file stream, oldest files first."""
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read table ``name`` in ``data_dir``, one file or a folder of files, oldest files first."""
     return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", f"{name}.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+            # As a pattern, the path may name a single file too.
+            .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handle, output_mode: str = "append"):
@@ -64,13 +65,14 @@ def maintain_hourly_station_plays(spark: SparkSession, data_dir: str, root: str)
                    .alias("distinct_seconds")))
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        updates = (batch.withColumn("month", F.date_format(F.to_date("hour_start"), "yyyy-MM"))
+        updates = (batch.withColumn("month", month_label(utc_day(F.unix_timestamp("hour_start"))))
                    .withColumn("_batch", F.lit(batch_id).cast("long")))
         upsert(spark, table, updates, ["station", "hour_start"], ["_batch"],
                ["station", "month"], prefer="highest")
 
     run_until_caught_up(hourly, f"{root}/_checkpoint", replace, "update")
-    return spark.read.parquet(table).select("station", "hour_start", "rows", "distinct_seconds")
+    stored = "station string, hour_start timestamp, rows bigint, distinct_seconds bigint"
+    return spark.read.schema(f"{stored}, month string").parquet(table).select("station", "hour_start", "rows", "distinct_seconds")
 
 
 def maintain_first_airings(spark: SparkSession, data_dir: str, root: str,
@@ -79,20 +81,23 @@ def maintain_first_airings(spark: SparkSession, data_dir: str, root: str,
 
     A batch can add an earlier airing, and a late row that wins a slot can also
     remove a play, so each batch recomputes the first airings of exactly the
-    songs whose slots it changed, from the slot table, and replaces them.
+    songs whose slots it changed, from the slot table, and replaces them. The list
+    of these songs is saved before the slots change, so a batch that is redone after
+    a stop still knows which song had lost its slot.
     """
     slots, table = f"{root}/slots", f"{root}/first_airings"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = slot_rows(batch)
-        touched = incoming.select("station", "epoch_s", "month").distinct()
-        before = (read_slots(spark, slots).join(touched, ["station", "epoch_s", "month"],
-                                                "left_semi")
-                  if is_committed(spark, slots) else None)
-        songs = incoming.select(*SONG)
-        if before is not None:
-            songs = songs.unionByName(before.select(*SONG))
-        songs = songs.distinct().checkpoint(eager=True)
+        def affected() -> DataFrame:
+            incoming = slot_rows(batch)
+            songs = incoming.select(*SONG)
+            if is_committed(spark, slots):
+                touched = incoming.select("station", "epoch_s", "month").distinct()
+                before = read_slots(spark, slots).join(touched, ["station", "epoch_s", "month"], "left_semi")
+                songs = songs.unionByName(before.select(*SONG))
+            return songs.distinct()
+
+        songs = stage(spark, f"{root}/affected/{batch_id}", affected)
         merge_into_slots(spark, slots, batch)
         # Only the stations this batch touched are rescanned (a few station names
         # from the station dimension, used as a static partition filter).
@@ -110,7 +115,8 @@ def maintain_first_airings(spark: SparkSession, data_dir: str, root: str,
 
     run_until_caught_up(table_stream(spark, data_dir, "airplays", AIRPLAYS),
                         f"{root}/_checkpoint", merge)
-    return (spark.read.parquet(table).filter("_present")
+    stored = "station string, artist string, title string, first_epoch_s bigint, first_day date, _present boolean, bucket int"
+    return (spark.read.schema(stored).parquet(table).filter("_present")
             .select(*SONG, "first_epoch_s", "first_day"))
 
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import month_label, utc_day
 from spinlog.operators.stages import is_committed
-from spinlog.operators.upsert import upsert
+from spinlog.operators.upsert import recover, upsert
 from spinlog.plans.cleaning import SLOT, SLOT_ORDER, as_clean, blank_song
 
 SLOT_PARTITIONS = ["station", "month"]
+STORED_SLOTS = ("epoch_s bigint, human_date bigint, artist string, title string, all_artists string, "
+                "station string, month string")
 
 
 def slot_rows(raw: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def merge_into_slots(spark: SparkSession, path: str, raw: DataFrame) -> None:
 
 
 def read_slots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The slot table; a station such as '007' stays text."""
+    recover(spark, path)
+    return spark.read.schema(STORED_SLOTS).parquet(path)
 
 
 def clean_from_slots(slots: DataFrame) -> DataFrame:
