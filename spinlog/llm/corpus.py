@@ -33,6 +33,18 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of ids that are sent to every executor at most; about 50 MB there.
+SENT_ROWS = 500_000
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """Marks a written table of ids for a broadcast join if it is small.
+
+    A larger one is joined by a shuffle; the result is the same.
+    """
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df
+
+
 def sampled(key: Column, share: Column | float) -> Column:
     """A fixed pseudo-random choice of about ``share`` of the keys."""
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000

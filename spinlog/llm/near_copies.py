@@ -193,6 +193,7 @@ def verified(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFram
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     texts = (sketched.join(wanted, "set_id", "left_semi").groupBy("set_id")
              .agg(F.min(F.struct("doc_id", "text_id")).alias("one")).select("set_id", "one.*"))
+    texts = corpus.sent_if_small(corpus.kept(texts))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,12 +253,19 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
     Rows without any word are no copies of each other and stay; only exact repeats of a
     row's id and text go.
     """
-    found = groups(docs)
+    found = corpus.kept(groups(docs).groupBy("doc_id", "text_id").agg(
+        F.any_value("root").alias("root"), F.count("*").alias("rows")))
     first = found.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_id")).alias("one"))
-    keep = first.select("one.*").union(found.where("root is null").select("doc_id", "text_id").distinct()).toDF("_doc", "_id")
+    row = F.struct("doc_id", "text_id")
+    marked = found.join(first, "root", "left").select(
+        F.col("doc_id").alias("_doc"), F.col("text_id").alias("_id"), (F.col("root").isNotNull() & (row != F.col("one"))).alias("_copy"),
+        "rows").where("_copy or rows > 1")
+    # Most rows are neither copies nor repeated, so only the few others are looked up.
+    marked = corpus.sent_if_small(corpus.kept(marked))
     named = docs.withColumn("_text", F.xxhash64("text"))
-    return (named.join(keep, named["doc_id"].eqNullSafe(keep["_doc"]) & (named["_text"] == keep["_id"]), "left_semi")
-            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    here = named["doc_id"].eqNullSafe(marked["_doc"]) & (named["_text"] == marked["_id"])
+    repeated = named.join(marked.where("not _copy"), here, "left_semi").dropDuplicates(["doc_id", "_text"])
+    return named.join(marked, here, "left_anti").union(repeated).drop("_text")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
