@@ -1,9 +1,10 @@
 """Texts that share at least three quarters of their five-word shingles.
 
-Equal shingle sets count as one text. Texts meet in blocks, by the smallest value
-that each of ``KEYS`` hash functions takes on their shingles: a pair at the limit
-misses all blocks with a chance below 1e-9. Within a block, each text is first
-compared with one leader, which joins large groups of near copies with one test per
+Equal shingle sets count as one text. Texts meet in blocks, by the smallest values
+that each of ``KEYS`` pairs of hash functions takes on their shingles: texts at the
+limit miss all blocks with a chance below 1e-9, and a passage that many texts share
+rarely gives both values. Within a block, each text is first compared with a few
+leaders of other groups, which joins large groups of near copies with a few tests per
 text. What is still apart is searched by a signature tree: nodes hold the OR of
 their texts' shingle bitmaps and the range of their sizes, and two nodes are only
 opened if texts below them could overlap enough. All pairs found are verified on
@@ -24,11 +25,14 @@ from spinlog.llm.components import components
 from spinlog.llm.word_hashes import mix, shingles, words
 
 WIDTH, PERCENT = 5, 75
-KEYS, BITS = 16, 2048
+KEYS, BITS = 26, 2048
+#: Leaders of a block in each turn of comparing texts with leaders.
+LEADERS = (1, 8)
 #: Texts in a leaf of the tree, and children of an inner node.
 LEAF, FANOUT = 64, 8
 
-_SEEDS = mix(np.arange(1, KEYS + 1, dtype=np.uint64))[:, None]
+#: Odd factors: shingle hashes are well mixed, so each product puts them in another order.
+_FACTORS = mix(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -43,6 +47,11 @@ def _set_id(own: np.ndarray) -> int:
     return int(mix(mix(own + np.uint64(7)).sum(keepdims=True) + np.uint64(len(own)))[0]) >> 1
 
 
+def _keys(own: np.ndarray) -> np.ndarray:
+    least = mix(np.array([(own * factor).min() for factor in _FACTORS]) + _FACTORS)
+    return mix(least[:KEYS] + least[KEYS:]).view(np.int64)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """Size, id, block keys and bitmap of each row's shingle set."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +60,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             for own in _sets(batch.column("text")):
                 size.append(len(own))
                 name.append(_set_id(own) if len(own) else None)
-                keys.append(mix(mix(own[None] ^ _SEEDS).min(axis=1) + _SEEDS[:, 0]).view(np.int64) if len(own) else None)
+                keys.append(_keys(own) if len(own) else None)
                 marked = np.zeros(BITS, bool)
                 marked[own & np.uint64(BITS - 1)] = True
                 bits.append(np.packbits(marked).tobytes() if len(own) else None)
@@ -212,6 +221,28 @@ def verified(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFram
             .where(100 * F.col("shared") >= PERCENT * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b"))
 
 
+def led(members: DataFrame, light: DataFrame, leaders: int) -> DataFrame:
+    """Pairs of a text and a leader of its block that may be linked and aren't yet joined.
+
+    The order that picks leaders is the same in all blocks, so blocks of one group
+    mostly agree on them.
+    """
+    first = [F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))) for turn in range(leaders)]
+    chosen = members.groupBy("key").agg(F.array(*first).alias("leaders")).select("key", F.explode(F.array_distinct("leaders")).alias("leader"))
+    return (members.join(chosen.select("key", "leader.b", "leader.other"), "key").where("root != other")
+            .select(F.col("set_id").alias("a"), "b").distinct()
+            .join(light.toDF("a", "n_a", "bits_a"), "a").join(light.toDF("b", "n_b", "bits_b"), "b")
+            .where(_could_link("n_a", "bits_a", "n_b", "bits_b")).select("a", "b"))
+
+
+def apart(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of blocks that still hold several groups, with their new roots."""
+    rooted = members.drop("root").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "key", "set_id", F.coalesce("root", "set_id").alias("root"))
+    several = rooted.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
+    return rooted.join(several, "key", "left_semi")
+
+
 def groups(docs: DataFrame) -> DataFrame:
     """doc_id, text_id, n_shingles, root and component_id of every row of ``docs``.
 
@@ -224,20 +255,16 @@ def groups(docs: DataFrame) -> DataFrame:
         F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"), F.any_value("bits").alias("bits"),
         F.min("doc_id").alias("least"))
     sets = corpus.kept(sets)
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
-    blocks = keys.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("size")).where("size > 1").select("key", "leader")
     light = sets.select("set_id", "n", "bits")
-    led = (keys.join(blocks, "key").where("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
-           .join(light.toDF("a", "n_a", "bits_a"), "a").join(light.toDF("b", "n_b", "bits_b"), "b")
-           .where(_could_link("n_a", "bits_a", "n_b", "bits_b")).select("a", "b"))
-    stars = components(verified(led, sketched, docs))
-
-    rooted = keys.join(blocks, "key", "left_semi").join(stars, keys["set_id"] == stars["node"], "left").select(
-        "key", "set_id", F.coalesce("root", "set_id").alias("root"))
-    rooted = corpus.kept(rooted)
-    open_ = rooted.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
-    rest = verified(search(rooted.join(open_, "key", "left_semi").join(light, "set_id")), sketched, docs)
-    joined = components(stars.toDF("a", "b").union(rest))
+    keys = sets.select("set_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    members = corpus.kept(keys.join(shared, "key").withColumn("root", F.col("set_id")))
+    joined = None
+    for leaders in LEADERS:
+        found = verified(led(members, light, leaders), sketched, docs)
+        joined = components(found if joined is None else joined.toDF("a", "b").union(found))
+        members = corpus.kept(apart(members, joined))
+    joined = components(joined.toDF("a", "b").union(verified(search(members.join(light, "set_id")), sketched, docs)))
 
     roots = sets.select("set_id", "least").join(joined, F.col("set_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("root", "set_id").alias("root"), "least")
