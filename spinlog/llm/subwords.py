@@ -64,24 +64,30 @@ def split_words(text: Column) -> Column:
 
 
 def lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """``word`` and its ``edges``: start, size, ids and score of every piece found in it.
+    """``word`` and its ``edges``: cost, start, size and id of every piece found in it.
 
-    A character without a piece of its own is an edge with the ids of its bytes.
+    A character without a piece of its own is an edge without an id, for its bytes.
+    ``words`` are distinct. Numbering them keeps a word's edges together, so that
+    grouping finds them sorted.
     """
     table = words.sparkSession.createDataFrame(pieces.rows, "piece string, id int, score double")
     longest = max(len(p) for p, _, _ in pieces.rows)
-    size = F.length("word")
-    parts = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda at: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(longest), size - at)),
-        lambda n: F.struct(at.alias("start"), n.alias("size"), F.substring(F.col("word"), at + 1, n).alias("piece")))))
-    found = words.select("word", F.explode(parts).alias("p")).select("word", "p.*")
+    left = F.length("word") - F.col("start")
+    found = (words.select("word", F.monotonically_increasing_id().alias("n"))
+             .select("n", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
+             .select("n", "word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), left))).alias("size"))
+             .withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size"))))
     # The piece table is as large as the model's vocabulary, whatever the corpus.
     found = found.join(F.broadcast(table), "piece", "left").where("id is not null or size = 1")
-    octets = F.transform(F.sequence(F.lit(1), F.octet_length("piece")), lambda k: (
-        F.conv(F.substring(F.hex(F.encode("piece", "UTF-8")), 2 * k - 1, F.lit(2)), 16, 10).cast("int") + pieces.first_byte))
-    ids = F.when(F.col("id").isNull(), octets).otherwise(F.array("id"))
-    return found.groupBy("word").agg(F.collect_list(F.struct(
-        (-F.coalesce("score", F.lit(-1e9))).alias("cost"), "start", "size", ids.alias("ids"))).alias("edges"))
+    return found.groupBy("n", "word").agg(F.collect_list(F.struct(
+        (-F.coalesce("score", F.lit(-1e9))).alias("cost"), "start", "size", "id")).alias("edges")).drop("n")
+
+
+def _ids(word: Column, edge: Column, first_byte: int) -> Column:
+    """The edge's id, or those of its character's bytes."""
+    octets = F.hex(F.encode(F.substring(word, edge["start"] + 1, F.lit(1)), "UTF-8"))
+    return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(F.transform(
+        F.sequence(F.lit(1), F.length(octets), F.lit(2)), lambda k: F.conv(F.substring(octets, k, F.lit(2)), 16, 10).cast("int") + first_byte))
 
 
 def _block(size: Column) -> Column:
@@ -89,30 +95,31 @@ def _block(size: Column) -> Column:
     return F.concat(F.lit("1"), F.repeat(F.lit("0"), size - 1), F.lit("1"))
 
 
-def merged(edges: Column, size: Column) -> Column:
+def merged(word: Column, edges: Column, first_byte: int) -> Column:
     """Ids after joining neighbours in the order of the pieces' ranks, from the left."""
     def join(cuts: Column, e: Column) -> Column:
         inside = F.substring(cuts, e["start"] + 1, e["size"] + 1)
         fits = inside.startswith("1") & inside.endswith("1") & (F.length(F.translate(inside, "0", "")) == 3)
-        return F.when(fits & (e["size"] > 1), F.overlay(cuts, _block(e["size"]), e["start"] + 1)).otherwise(cuts)
+        return F.when(fits, F.overlay(cuts, _block(e["size"]), e["start"] + 1)).otherwise(cuts)
 
-    cuts = F.aggregate(F.array_sort(edges), F.repeat(F.lit("1"), size + 1), join)
-    steps = F.transform(edges, lambda e: F.struct(e["start"].alias("start"), e["size"].alias("size"), e["ids"].alias("ids")))
-    final = F.aggregate(F.array_sort(steps), F.struct(cuts.alias("cuts"), F.array().cast("array<int>").alias("ids")), lambda s, e: F.struct(
+    joins = F.sort_array(F.filter(edges, lambda e: e["size"] > 1))
+    cuts = F.aggregate(joins, F.repeat(F.lit("1"), F.length(word) + 1), join)
+    steps = F.transform(edges, lambda e: F.struct(e["start"].alias("start"), e["size"].alias("size"), e["id"].alias("id")))
+    final = F.aggregate(F.sort_array(steps), F.struct(cuts.alias("cuts"), F.array().cast("array<int>").alias("ids")), lambda s, e: F.struct(
         s["cuts"].alias("cuts"), F.when(F.substring(s["cuts"], e["start"] + 1, e["size"] + 1) == _block(e["size"]),
-                                        F.concat(s["ids"], e["ids"])).otherwise(s["ids"]).alias("ids")))
+                                        F.concat(s["ids"], _ids(word, e, first_byte))).otherwise(s["ids"]).alias("ids")))
     return final["ids"]
 
 
-def best_path(edges: Column) -> Column:
+def best_path(word: Column, edges: Column, first_byte: int) -> Column:
     """Ids on the cheapest path through the lattice (Viterbi)."""
-    steps = F.array_sort(F.transform(edges, lambda e: F.struct(
-        (e["start"] + e["size"]).alias("end"), e["start"].alias("start"), e["cost"].alias("cost"), e["ids"].alias("ids"))))
+    steps = F.sort_array(F.transform(edges, lambda e: F.struct(
+        (e["start"] + e["size"]).alias("end"), e["start"].alias("start"), e["cost"].alias("cost"), e["id"].alias("id"))))
     start = F.array(F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<int>").alias("ids")))
 
     def extend(best: Column, e: Column) -> Column:
         before = F.get(best, e["start"])
-        path = F.struct((before["cost"] + e["cost"]).alias("cost"), F.concat(before["ids"], e["ids"]).alias("ids"))
+        path = F.struct((before["cost"] + e["cost"]).alias("cost"), F.concat(before["ids"], _ids(word, e, first_byte)).alias("ids"))
         known = F.get(best, e["end"])
         return F.when(known.isNull() | (path["cost"] < known["cost"]),
                       F.concat(F.slice(best, F.lit(1), e["end"]), F.array(path))).otherwise(best)
@@ -127,7 +134,7 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BUCKET_CHARS + 1)).alias("bucket")
     used = rows.select(bucket, F.explode(F.array_distinct(split_words(F.col("text")))).alias("word")).distinct()
     edges = lattice(used.select("word").distinct(), pieces)
-    chosen = merged(F.col("edges"), F.length("word")) if pieces.merges else best_path(F.col("edges"))
+    chosen = (merged if pieces.merges else best_path)(F.col("word"), F.col("edges"), pieces.first_byte)
     known = used.join(edges.select("word", chosen.alias("ids")), "word")
 
     def assemble(texts: pa.Table, table: pa.Table) -> pa.Table:

@@ -190,5 +190,5 @@ def test_subwords_are_those_of_the_library_and_restore_the_text(spark, odd):
 def test_viterbi_finds_the_best_path(spark):
     pieces = subwords.Pieces([("a", 0, -3.0), ("b", 1, -3.0), ("ab", 2, -4.0), ("ba", 3, -1.0), ("aba", 4, -6.0)], 10, [], merges=False)
     words = spark.createDataFrame([("abab",), ("a",), ("abc",)], "word string")
-    best = subwords.lattice(words, pieces).select("word", subwords.best_path(subwords.F.col("edges")).alias("ids"))
+    best = subwords.lattice(words, pieces).select("word", subwords.best_path(subwords.F.col("word"), subwords.F.col("edges"), pieces.first_byte).alias("ids"))
     assert dict(map(tuple, best.collect())) == {"abab": [0, 3, 1], "a": [0], "abc": [2, 10 + ord("c")]}
