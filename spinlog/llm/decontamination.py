@@ -1,28 +1,23 @@
 """Benchmark passages that leaked into documents.
 
-For each benchmark item, windows of the item's length are cut from the documents
-and compared by SimHash over their words. Fingerprints are looked up by blocks of
-bits: two that differ in at most ``RADIUS`` bits differ in at most
-``RADIUS // BLOCKS`` bits of some block, so an index of all such blocks misses none.
-What it finds is verified by the exact similarity of five-word shingles, each
-weighing as often as it occurs.
-
-Only windows that share a shingle with some item are fingerprinted, as no other can
-be similar. That test reads every document once and shuffles nothing.
+A document holds an item if a window of the item's length is similar enough to it, by
+the exact similarity of five-word shingles, each weighing as often as it occurs. All
+windows that can reach this are compared, so none is missed.
+
+A similar window lacks at most a fixed share of an item's shingles, so it holds one of
+any choice that is larger than this share. The item's rarest ones are chosen, and
+only the words around them are searched. The test for them reads every document once
+and shuffles nothing.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from spinlog.llm import corpus
 from spinlog.llm.bit_table import BitTable, terms
 
 SHINGLE, SIMILARITY = 5, 0.75
-#: Bits in which fingerprints may differ, and the 16-bit blocks they are looked up by.
-RADIUS, BLOCKS = 11, 4
 
 
 def shingled(words: Column) -> Column:
@@ -40,28 +35,51 @@ def simhash(words: Column) -> Column:
         F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).otherwise(0)))
 
 
-def blocks(fingerprint: Column) -> Column:
-    return F.array(*[F.struct(F.lit(b).alias("block"), F.shiftrightunsigned(fingerprint, 16 * b).bitwiseAND(0xFFFF).alias("value"))
-                     for b in range(BLOCKS)])
+def searched(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles: how often and where first they occur, and if they are among its rarest."""
+    before = Window.partitionBy("_item").orderBy("_items", "h").rowsBetween(Window.unboundedPreceding, -1)
+    return (items.select("_item", "n_words", F.posexplode("item_shingles").alias("offset", "h"))
+            .groupBy("_item", "n_words", "h").agg(F.count("*").alias("most"), F.min("offset").alias("offset"))
+            .withColumn("_items", F.count("*").over(Window.partitionBy("h")))
+            .withColumn("rare", F.coalesce(F.sum("most").over(before), F.lit(0)) <= (1 - SIMILARITY) * (F.col("n_words") - SHINGLE + 1))
+            .drop("_items"))
+
+
+def starts(shared: Column, n_words: Column, size: Column) -> Column:
+    """Where windows that can be similar begin, with the shared shingles around each.
+
+    ``shared`` are places of the item's shingles in the text, ascending. A best window
+    begins at one of them; it is also tried where the item itself would begin.
+    """
+    held = F.least(n_words, size) - SHINGLE + 1
+    least = F.ceil(SIMILARITY * (n_words - SHINGLE + 1 + held) / (1 + SIMILARITY) - 1e-9).cast("int")
 
+    def windows(s: Column, i: Column) -> Column:
+        around = F.slice(shared, F.greatest(F.lit(1), i + 1 - held), 2 * held)
+        return F.when(F.get(shared, i + least - 1)["at"] - s["at"] < held, F.transform(
+            F.array(s["at"], s["at"] - s["offset"]), lambda at: F.struct(
+                F.greatest(F.lit(0), F.least(at, size - n_words)).alias("start"), around.alias("around"))))
 
-#: All changes of a block by at most RADIUS // BLOCKS bits.
-_CHANGES = [sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(16), n)]
+    found = F.flatten(F.filter(F.transform(shared, windows), lambda w: w.isNotNull()))
+    return F.transform(found, lambda w: F.struct(w["start"].alias("start"), F.filter(
+        w["around"], lambda s: (s["at"] >= w["start"]) & (s["at"] < w["start"] + held)).alias("inside")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, start_word, n_words, distance and similarity of every leaked item.
 
     One row for each row of ``docs`` and item, with the item's best window; ``_text`` is
-    the hash of the row's text. Case and punctuation don't count. Items of fewer than
+    the hash of the row's text, and ``distance`` the number of bits in which the SimHashes
+    of window and item differ. Case and punctuation don't count. Items of fewer than
     five words match nothing, as do null and empty texts.
     """
     items = corpus.kept(benchmark.select("item_id", F.transform(terms(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
                         .where(F.size("words") >= SHINGLE)
-                        .select("item_id", F.size("words").alias("n_words"), shingled(F.col("words")).alias("item_shingles"),
-                                simhash(F.col("words")).alias("item_bits")))
-    places = items.select(F.posexplode("item_shingles").alias("offset", "h"), "n_words").distinct()
-    known = BitTable(places.select("h"), places.count())
+                        .select("item_id", F.monotonically_increasing_id().alias("_item"), F.size("words").alias("n_words"),
+                                shingled(F.col("words")).alias("item_shingles"), simhash(F.col("words")).alias("item_bits")))
+    places = corpus.kept(searched(items))
+    rare = places.where("rare").select("_item", "n_words", "h")
+    known = BitTable(rare.select("h").distinct(), rare.count())
 
     words = F.transform(terms(F.col("text")), lambda w: F.xxhash64(w))
     # The row number also keeps the optimizer from moving the filter below, with all it computes, under the word splitting.
@@ -70,38 +88,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = rows.withColumn("shingles", shingled(F.col("words")))
     rows = rows.withColumn("at", F.filter(F.transform("shingles", lambda h, i: F.when(known.may_contain(h), i)), lambda i: i.isNotNull()))
     # Few rows are left from here on; they are written once, as the steps below read them twice.
-    rows = corpus.kept(rows.where(F.size("at") > 0).drop("shingles"))
-
-    anchors = rows.select("_row", F.size("words").alias("size"), F.explode("at").alias("at"), "words").select(
-        "_row", "size", "at", F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(SHINGLE)]).alias("h"))
-    windows = anchors.join(places, "h").select(
-        "_row", "n_words", F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("n_words"))).alias("start")).distinct()
-    windows = windows.join(rows, "_row").select(
-        "doc_id", "_text", "_row", "n_words", "start", F.slice("words", F.col("start") + 1, F.col("n_words")).alias("window"))
-    windows = windows.withColumn("bits", simhash(F.col("window")))
-
-    index = items.select("item_id", "n_words", "item_bits", F.explode(blocks(F.col("item_bits"))).alias("b")).select(
-        "item_id", "n_words", "item_bits", "b.block", F.explode(F.transform(
-            F.array(*map(F.lit, _CHANGES)), lambda change: F.col("b.value").bitwiseXOR(change))).alias("value"))
-    near = (windows.select("_row", "start", "n_words", "bits", F.explode(blocks(F.col("bits"))).alias("b"))
-            .select("_row", "start", "n_words", "bits", "b.block", "b.value").join(index, ["n_words", "block", "value"])
-            .withColumn("distance", F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))))
-            .where(F.col("distance") <= RADIUS).select("_row", "start", "n_words", "item_id", "distance").distinct())
-
-    pairs = near.join(windows.select("_row", "start", "n_words", "doc_id", "_text", "window"), ["_row", "start", "n_words"]).join(
-        items.select("item_id", "n_words", "item_shingles"), ["item_id", "n_words"])
-
-    def side(hashes: Column, window: int, item: int) -> Column:
-        return F.transform(hashes, lambda h: F.struct(h.alias("h"), F.lit(window).alias("a"), F.lit(item).alias("b")))
-
-    key = ["_row", "doc_id", "_text", "item_id", "start", "n_words", "distance"]
-    counted = (pairs.select(*key, F.explode(F.concat(side(shingled(F.col("window")), 1, 0), side(F.col("item_shingles"), 0, 1))).alias("s"))
-               .groupBy(*key, "s.h").agg(F.sum("s.a").alias("a"), F.sum("s.b").alias("b")))
-    return (counted.groupBy(*key).agg((F.sum(F.least("a", "b")) / F.sum(F.greatest("a", "b"))).alias("similarity"))
-            .where(F.col("similarity") >= SIMILARITY)
+    rows = corpus.kept(rows.where(F.size("at") > 0))
+
+    anchors = rows.select("_row", F.size("words").alias("size"), F.explode(F.transform(
+        "at", lambda i: F.struct(i.alias("at"), F.get("shingles", i).alias("h")))).alias("a")).select("_row", "size", "a.*")
+    # Neighbouring anchors share one stretch, which reaches as far as any window that holds them.
+    reach = F.col("n_words") - SHINGLE
+    stretches = anchors.join(rare, "h").groupBy("_row", "_item", "n_words", "size", F.floor(F.col("at") / F.col("n_words")).alias("_part")).agg(
+        F.greatest(F.lit(0), F.min(F.col("at") - reach)).alias("low"), F.max(F.col("at") + reach).alias("high"))
+    shared = (stretches.join(rows.select("_row", "shingles"), "_row")
+              .select("_row", "_item", "n_words", "size", "low", F.posexplode(
+                  F.slice("shingles", F.col("low") + 1, F.col("high") - F.col("low") + 1)).alias("_i", "h"))
+              .join(places.select("_item", "h", "most", "offset"), ["_item", "h"])
+              .groupBy("_row", "_item", "n_words", "size").agg(F.array_sort(F.collect_set(F.struct(
+                  (F.col("low") + F.col("_i")).alias("at"), "offset", "h", "most"))).alias("shared")))
+
+    key = ["_row", "_item", "n_words", "size", "start"]
+    held = F.least("n_words", "size") + F.col("n_words") - 2 * (SHINGLE - 1)
+    best = (shared.select("_row", "_item", "n_words", "size", F.explode(F.array_distinct(
+                starts(F.col("shared"), F.col("n_words"), F.col("size")))).alias("w"))
+            .select("_row", "_item", "n_words", "size", "w.start", F.explode("w.inside").alias("s")).distinct()
+            .groupBy(*key, "s.h", "s.most").agg(F.least(F.count("*"), "s.most").alias("both"))
+            .groupBy(*key).agg(F.sum("both").alias("both"))
+            .withColumn("similarity", F.col("both") / (held - F.col("both"))).where(F.col("similarity") >= SIMILARITY)
+            .groupBy("_row", "_item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")))
+    window = F.slice("words", 1 - F.col("best.back"), F.col("n_words"))
+    return (best.join(items.drop("item_shingles"), "_item").join(rows.select("_row", "doc_id", "_text", "words"), "_row")
+            .withColumn("distance", F.bit_count(simhash(window).bitwiseXOR(F.col("item_bits"))))
             .groupBy("_row", "doc_id", "_text", "item_id")
-            .agg(F.max(F.struct("similarity", -F.col("start"), "n_words", "distance")).alias("best"))
-            .select("doc_id", "_text", "item_id", (-F.col("best.col2")).alias("start_word"), "best.n_words", "best.distance", "best.similarity"))
+            .agg(F.max(F.struct("best.similarity", "best.back", "n_words", "distance")).alias("best"))
+            .select("doc_id", "_text", "item_id", (-F.col("best.back")).alias("start_word"), "best.n_words", "best.distance", "best.similarity"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

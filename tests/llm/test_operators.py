@@ -8,6 +8,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,6 +88,34 @@ def test_leaks_are_found_with_small_changes_only(spark, odd):
     assert decontamination.without_leaks(documents(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_leaks_are_those_of_all_windows(spark):
+    def shingles(words):
+        return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+    def similarity(a, b):
+        return sum((a & b).values()) / sum((a | b).values())
+
+    rnd = random.Random(8)
+    items = [(i, prose(300 + i, rnd.randrange(20, 70))) for i in range(40)] + [(40, "again and " * 20), (41, prose(300, 19) + " other")]
+    texts = []
+    for i, text in items:
+        for k in range(1, 9):
+            own = text.split()
+            own = [own[:-k], own[k:], own[k // 2 : -k], own[:15] + ["put", "in"][: k % 3] + own[15:-k]][(i + k) % 4]
+            around = prose(1000 * i + k, 40).split() if k % 3 else []
+            texts.append((100 * i + k, " ".join(around[:20] + own + around[20:])))
+    expected = {}
+    for d, text in texts:
+        words = text.split()
+        for i, item in items:
+            n, wanted = len(item.split()), shingles(item.split())
+            best = max(similarity(shingles(words[at : at + n]), wanted) for at in range(max(0, len(words) - n) + 1))
+            if best >= 0.75:
+                expected[d, i] = round(best, 9)
+    found = decontamination.find_leaks(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == expected and len(found) == len(expected) > 100
+
+
 def test_addresses_follow_the_longest_rule(spark):
     urls = [None, "no host", "http://A.Example.NET/en/1?x", "https://example.net/de/", "http://www.example.com/de/9#t", "x://y.org/fr/",
             "http://casino-one.example.org/en/", "http://example.org", "http://notexample.net.org/fr/x"]
