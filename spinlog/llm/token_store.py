@@ -9,6 +9,7 @@ all without unpacking the shard.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,16 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID, SHARD_TOKENS = 0, 2_000_000
 #: Bits between two running counts.
 _STEP = 512
+#: White space in a row, and single spaces without other white space beside them.
+_RUN, _SINGLE = re.compile(r"\s\s"), re.compile(r" (?<=\S )(?=\S)")
+
+
+def split_words(text: str) -> list[str]:
+    """The text cut before every single space; white space in a row stays whole, with what it touches."""
+    if "\0" in text or _RUN.search(text):
+        first, *others = _SINGLE.split(text)
+        return [first, *(" " + word for word in others)]
+    return text.replace(" ", "\0 ").split("\0")
 
 
 class WaveletMatrix:
@@ -114,9 +125,9 @@ class WaveletMatrix:
 class Encoder(dict):
     """Token ids of texts; each distinct word is encoded once.
 
-    A byte-level tokenizer cuts before every single space that a character follows,
-    so a text's ids are those of its words in a row. Texts with several spaces in a
-    row are encoded whole.
+    A byte-level tokenizer cuts before every single space between two other characters,
+    so a text's ids are those of its words in a row. It keeps white space of any kind in
+    a row together, so nothing is cut there.
     """
 
     MOST = 1_000_000
@@ -148,8 +159,7 @@ class Encoder(dict):
         if len(self) > self.MOST:
             self.forget()
         codes = [
-            np.fromiter(map(self.__getitem__, [t] if "  " in t or "\0" in t else t.replace(" ", "\0 ").split("\0")), np.int64)
-            if t else np.empty(0, np.int64) for t in texts
+            np.fromiter(map(self.__getitem__, split_words(t)), np.int64) if t else np.empty(0, np.int64) for t in texts
         ]
         if self.new:
             self._learn()

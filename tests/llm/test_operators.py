@@ -187,9 +187,11 @@ def test_stored_tokens_are_those_of_the_library(spark, odd, tmp_path):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_store.TOKENIZER)
-    token_store.write(documents(spark, odd), str(tmp_path / "t"), path, shard_tokens=100)
+    mixed = ["a \u00a0 \u00a0 b", "a\u00a0 \u00a0 b c", " \n \n x y", "x  y z ", "tab\t and \0 zero", "\u3000 wide \u2003 \u2003 end \u00a0"]
+    texts = odd + list(enumerate(mixed, 20))
+    token_store.write(documents(spark, texts), str(tmp_path / "t"), path, shard_tokens=100)
     own, start, expected = Tokenizer.from_file(path), 0, []
-    for i, t in sorted(odd, key=lambda x: (-1 if x[0] is None else x[0], x[1] or "")):
+    for i, t in sorted(texts, key=lambda x: (-1 if x[0] is None else x[0], x[1] or "")):
         ids = np.array(own.encode(t or "", add_special_tokens=False).ids + [0], "<u4")
         expected.append((i, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
