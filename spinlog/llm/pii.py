@@ -4,8 +4,8 @@ Strict patterns find the plain cases, which are always reported. Generators with
 high recall then propose further spans that may overlap: single numbers inside a
 row of numbers, written-out addresses, phone numbers without a country code.
 Boosted trees judge these by format and context. They learn from what the strict
-patterns accept and reject, and each kind's threshold is the lowest that keeps the
-wanted precision on rows the trees have not seen.
+patterns accept and reject, also in the looser spellings, and each kind's threshold is
+the lowest that keeps the wanted precision on rows the trees have not seen.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _GROUP = re.compile(r"[0-9]+")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(])(?:\([0-9]{2,5}\)|[0-9]{2,5})[\x20.-][0-9]{3,4}[\x20.-][0-9]{4}(?![0-9])")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64}\s?[\[(]at[\])]\s?[A-Za-z0-9-]{1,63}(?:(?:\.|\s?[\[(]dot[\])]\s?)[A-Za-z0-9-]{1,63}){1,5}")
+_AT = re.compile(r"\s?(?:@|[\[(]at[\])])\s?")
+_DOT = re.compile(r"\s?[\[(]dot[\])]\s?")
+_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+_WORD = re.compile(r"[^\w]*(\w+)")
 _CUES = re.compile(r"(?i)card|visa|tel|phone|call|fax|mail|contact|addr")
 
 
@@ -107,9 +111,43 @@ def features(text: str, span: Span) -> list[float]:
         float(luhn(digits)), float(digits[:1] or -1), len(body) - len(digits),
         float(before[-1:].isalnum()), float(after[:1].isalnum()), len(_digits(before[-6:])), len(_digits(after[:6])),
         float(bool(_CUES.search(before))),
+        float(span.kind == 0 and bool(_HOST.fullmatch(_DOT.sub(".", _AT.split(body)[-1])))),
     ]
 
 
+def respelled(text: str, found: list[tuple[Span, bool]]) -> Iterator[tuple[int, float, list[float]]]:
+    """Kind, truth and features of cases in looser spellings, made from the text's plain ones.
+
+    True are addresses written out and phone numbers without their country code. False
+    are an ``@`` or ``[at]`` that no host follows, and parts of longer rows of numbers.
+    """
+    def case(kind: int, good: float, at: Span, body: str, start: int = 0, end: int | None = None):
+        before = text[max(0, at.start - 24) : at.start]
+        own = Span(kind, len(before) + start, len(before) + (len(body) if end is None else end))
+        return kind, good, features(before + body + text[at.end : at.end + 24], own)
+
+    for span, passed in found:
+        body = text[span.start : span.end]
+        if span.kind == 0:
+            name, host = body.split("@", 1)
+            yield case(0, 1.0, span, f"{name} [at] {host.replace('.', ' [dot] ')}")
+            yield case(0, 1.0, span, f"{name}(at){host}")
+            word = _WORD.match(text, span.end)
+            if word:
+                yield case(0, 0.0, Span(0, span.start, word.end()), f"{name} [at] {word[1]}")
+                yield case(0, 0.0, Span(0, span.start, word.end()), f"{name}@{word[1]}")
+        elif span.kind == 2:
+            row = re.sub("([0-9]{4})(?=[0-9])", r"\1 ", _digits(body)[:19])
+            for first in (0, 5):
+                part = _LOCAL_PHONE.match(row, first)
+                if part:
+                    yield case(3, 0.0, span, row, *part.span())
+        elif span.kind == 3 and passed:
+            part = _LOCAL_PHONE.search(body)
+            if part:
+                yield case(3, 1.0, span, body[part.start() :], 0, part.end() - part.start())
+
+
 class Model(NamedTuple):
     trees: boosting.Trees
     thresholds: tuple[float, ...]
@@ -146,6 +184,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> Model:
                 rows += [(s.kind, float(passed), features(text, s)) for s, passed in found]
                 rows += [(2, float(luhn(_digits(text[s.start : s.end]))), features(text, s))
                          for s in proposals(text, found) if s.kind == 2]
+                rows += respelled(text, found)
             yield pd.DataFrame(rows, columns=["kind", "good", "x"])
 
     share = min(1.0, sample / max(total, 1))

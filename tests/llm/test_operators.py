@@ -183,6 +183,17 @@ def test_personal_data(spark):
     assert docs.select(pii.redacted(model, docs["text"])).first()[0] == "to [EMAIL] now"
 
 
+def test_personal_data_in_looser_spellings(spark):
+    rnd = random.Random(2)
+    learnt = [f"{prose(i, 5)} u{i}.x@mail{i % 9}.example.com {prose(i, 3)} +1 ({rnd.randrange(200, 999)}) 555-{rnd.randrange(1000, 9999)} and "
+              f"{rnd.randrange(10**15, 10**16)} {prose(i, 4)}" for i in range(400)]
+    model = pii.fit(documents(spark, list(enumerate(learnt))))
+    cases = {"write to jo.doe [at] host [dot] example [dot] com today": "email", "or jo(at)example.org, please": "email",
+             "reach us at (415) 555-2671 today": "phone", "or 415 555-2671 then": "phone",
+             "meet jo (at) noon today": "", "doors open (at) 5.30 today": "", "row 1234 5678 9012 3456 7890 1234 ends": ""}
+    assert {t: ",".join(pii.KINDS[s.kind] for s in model.find(t)[1]) for t in cases} == cases
+
+
 def test_stored_tokens_are_those_of_the_library(spark, odd, tmp_path):
     from tokenizers import Tokenizer
 
