@@ -4,7 +4,9 @@ Each distinct word of the corpus becomes a lattice: its substrings of bounded le
 are joined with the table of pieces, and the matches are the lattice's edges. A fold
 over a word's edges picks its segmentation. Unigram models take the path with the
 highest score (Viterbi). Merge-based models (BPE) define their segmentation by the
-order of merges instead, so there the edges are applied in that order.
+order of merges instead, so there the edges are applied in that order. Very long words
+are rare, and some pieces of several spaces come before their own parts in that order;
+such words are folded one by one where they are needed.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,13 @@ from spinlog.llm import corpus
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Pieces never cross from letters to other characters, so words end there. A longer run is cut.
+#: Characters of the longest words that are joined with the table of pieces.
 LONGEST_WORD = 100
 #: Characters of text that one task encodes with the words found in it.
 BUCKET_CHARS = 8_000_000
 
-_WORD = rf"{SPACE}{{0,16}}(?:[\p{{L}}\p{{M}}]{{1,{LONGEST_WORD}}}|[^\p{{L}}\p{{M}}{SPACE}]{{1,{LONGEST_WORD}}}|(?<={SPACE}))"
+#: Pieces never cross from letters to other characters, so words end there and nowhere else.
+_WORD = rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+|(?<={SPACE}))"
 
 
 @dataclass
@@ -127,12 +131,76 @@ def best_path(word: Column, edges: Column, first_byte: int) -> Column:
     return F.element_at(F.aggregate(steps, start, extend), -1)["ids"]
 
 
+class LongWords(dict):
+    """Places of words in a list of ids; words that are not in it yet are folded and added.
+
+    The time for a word grows with its length, not with the square of it.
+    """
+
+    def __init__(self, words: list[str], pieces: Pieces):
+        super().__init__(zip(words, range(len(words)), strict=True))
+        self.pieces, self.table, self.added = pieces, {}, []
+
+    def __missing__(self, word: str) -> int:
+        self.added.append(self.fold(word))
+        self[word] = place = len(self)
+        return place
+
+    def fold(self, word: str) -> list[int]:
+        self.table = self.table or {piece: (-score, i) for piece, i, score in self.pieces.rows}
+        ends = self._merged(word) if self.pieces.merges else self._best_path(word)
+        ids = []
+        for start, end in zip(ends, ends[1:]):
+            known = self.table.get(word[start:end])
+            ids += [known[1]] if known else [self.pieces.first_byte + b for b in word[start:end].encode()]
+        return ids
+
+    def _merged(self, word: str) -> list[int]:
+        """Joins the neighbours that make the best piece, from the left, until none do."""
+        size, heap = len(word), []
+        after, before = list(range(1, size + 1)), list(range(-1, size))
+
+        def offer(a: int) -> None:
+            b = after[a]
+            known = self.table.get(word[a : after[b]]) if b < size else None
+            if known:
+                heappush(heap, (known[0], a, b, after[b]))
+
+        for a in range(size):
+            offer(a)
+        while heap:
+            _, a, b, c = heappop(heap)
+            if after[a] == b and after[b] == c:
+                after[a], after[b], before[c] = c, 0, a
+                offer(a)
+                if a:
+                    offer(before[a])
+        ends = [0]
+        while ends[-1] < size:
+            ends.append(after[ends[-1]])
+        return ends
+
+    def _best_path(self, word: str) -> list[int]:
+        longest, cost, before = max(map(len, self.table)), [0.0], [0]
+        for b in range(1, len(word) + 1):
+            paths = [(cost[a] + self.table.get(word[a:b], (1e9,))[0], a) for a in range(max(0, b - longest), b)
+                     if a == b - 1 or word[a:b] in self.table]
+            best, start = min(paths)
+            cost.append(best)
+            before.append(start)
+        ends = [len(word)]
+        while ends[-1]:
+            ends.append(before[ends[-1]])
+        return ends[::-1]
+
+
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id and token ids of every row of ``docs``. A null or empty text has none."""
     rows = docs.select("doc_id", normalized(F.col("text")).alias("text"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BUCKET_CHARS + 1)).alias("bucket")
-    used = rows.select(bucket, F.explode(F.array_distinct(split_words(F.col("text")))).alias("word")).distinct()
+    used = rows.select(bucket, F.explode(F.array_distinct(split_words(F.col("text")))).alias("word")).where(
+        (F.length("word") <= LONGEST_WORD) & ~F.contains("word", F.lit(3 * SPACE))).distinct()
     edges = lattice(used.select("word").distinct(), pieces)
     chosen = (merged if pieces.merges else best_path)(F.col("word"), F.col("edges"), pieces.first_byte)
     known = used.join(edges.select("word", chosen.alias("ids")), "word")
@@ -141,11 +209,15 @@ def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
         import regex
 
         words, ids = table.column("word").to_pylist(), table.column("ids").combine_chunks()
-        place = dict(zip(words, range(len(words)), strict=True))
+        place = LongWords(words, pieces)
         starts, values = ids.offsets.to_numpy(), ids.values.to_numpy()
         find, out, ends = regex.compile(_WORD).findall, [np.empty(0, np.int32)], [0]
         for text in texts.column("text").to_pylist():
             at = np.fromiter(map(place.__getitem__, find(text)), np.int64)
+            if place.added:
+                starts = np.append(starts, starts[-1] + np.cumsum([len(x) for x in place.added]))
+                values = np.concatenate([values[: starts[-len(place.added) - 1]], *place.added]).astype(np.int32)
+                place.added = []
             sizes = starts[at + 1] - starts[at]
             shift = np.repeat(starts[at] - np.cumsum(sizes) + sizes, sizes)
             out.append(values[np.arange(len(shift)) + shift])

@@ -229,8 +229,20 @@ def test_subwords_are_those_of_the_library_and_restore_the_text(spark, odd):
     assert sorted((r.doc_id, r.ids, r.text) for r in rows) == sorted((i, own.encode(t or ""), t or "") for i, t in texts)
 
 
+def test_long_runs_are_encoded_whole(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], subwords.MODEL)
+    own, rnd = SentencePieceProcessor(model_file=model), random.Random(4)
+    runs = [c * n for c in "-=. " for n in (99, 150, 1003)] + ["".join(rnd.choices("ACGT", k=n)) for n in (150, 20_000)] + ["漢字かな" * 60]
+    texts = [(i, f"see {run} end {run}") for i, run in enumerate(runs)]
+    rows = subwords.encode_and_decode(documents(spark, texts), model).collect()
+    assert sorted((r.doc_id, r.ids, r.text) for r in rows) == [(i, own.encode(t), t) for i, t in texts]
+
+
 def test_viterbi_finds_the_best_path(spark):
     pieces = subwords.Pieces([("a", 0, -3.0), ("b", 1, -3.0), ("ab", 2, -4.0), ("ba", 3, -1.0), ("aba", 4, -6.0)], 10, [], merges=False)
     words = spark.createDataFrame([("abab",), ("a",), ("abc",)], "word string")
     best = subwords.lattice(words, pieces).select("word", subwords.best_path(subwords.F.col("word"), subwords.F.col("edges"), pieces.first_byte).alias("ids"))
     assert dict(map(tuple, best.collect())) == {"abab": [0, 3, 1], "a": [0], "abc": [2, 10 + ord("c")]}
+    assert [subwords.LongWords([], pieces).fold(w) for w in ("abab", "a", "abc")] == [[0, 3, 1], [0], [2, 10 + ord("c")]]
