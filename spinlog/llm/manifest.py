@@ -13,13 +13,12 @@ proofs share are moved once for each block, not once for each document.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from spinlog.llm import corpus
 
@@ -280,13 +279,3 @@ def audit(manifest: Manifest, block_levels: int = BLOCK_LEVELS) -> DataFrame:
                    columns, block_levels)
     return rows.select("doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), "proof_sha256", "folded_root",
                        (F.col("folded_root") == manifest.root).alias("verified"))
-
-
-def audit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks all documents of a folder, with capitals lost in the texts of a third of them.
-
-    The change shows that a damaged document fails its check, and no other does.
-    """
-    lost = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 3 == 0
-    received = F.when(lost, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
-    return audit(build(corpus.read(spark, data_dir, "documents"), received))

@@ -5,6 +5,7 @@ import zlib
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from spinlog.llm import manifest
 
@@ -67,16 +68,15 @@ def rows():
 
 
 @pytest.mark.parametrize("block_levels", [1, 2, 4])
-def test_audit_matches_a_plain_tree(spark, tmp_path, rows, block_levels):
+def test_audit_matches_a_plain_tree(spark, rows, block_levels):
+    """Every third document arrives without its capitals."""
     docs = spark.createDataFrame(rows, DOCS)
-    if block_levels == 4:
-        docs.write.parquet(f"{tmp_path}/documents.parquet")
-        got = manifest.audit_documents(spark, str(tmp_path)).collect()
-        assert sorted(map(key, got)) == sorted(map(key, expected(rows)))
-    else:
-        got = manifest.audit(manifest.build(docs, block_levels=block_levels), block_levels).collect()
-        assert sorted(key(r[:5]) for r in got) == sorted(key(r[:5]) for r in expected(rows))
-        assert all(r.verified for r in got)
+    lost = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 3 == 0
+    received = F.when(lost, F.translate("text", "TA", "ta")).otherwise(F.col("text"))
+    got = manifest.audit(manifest.build(docs, received, block_levels), block_levels).collect()
+    assert sorted(map(key, got)) == sorted(map(key, expected(rows)))
+    assert {r.verified for r in got} == {True, False}
+    assert all(r.verified for r in manifest.audit(manifest.build(docs, block_levels=block_levels), block_levels).collect())
 
 
 def test_proofs_of_a_few_documents(spark, rows):
