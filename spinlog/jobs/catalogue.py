@@ -168,3 +168,13 @@ def genre_diversity(spark, data_dir):
 
 def catalogue_refetch_gaps(spark, data_dir):
     return cat.refetch_gaps(read_table(spark, data_dir, "search_responses"))
+
+
+def hourly_sound_profile(spark, data_dir):
+    return cat.hourly_sound_profile(clean_play_log(spark, data_dir), read_table(spark, data_dir, "search_responses"),
+                                    latest_audio_features(spark, data_dir))
+
+
+def catalogue_fetch_backlog(spark, data_dir):
+    return cat.fetch_backlog(clean_play_log(spark, data_dir), read_table(spark, data_dir, "search_responses"),
+                             latest_audio_features(spark, data_dir), latest_artists(spark, data_dir))

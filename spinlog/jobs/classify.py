@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,3 +170,19 @@ def click_model_comparison(spark: SparkSession, data_dir: str, trials: int = 10)
 
 def click_model_ranking(spark, data_dir):
     return models.model_ranking(click_model_comparison(spark, data_dir))
+
+
+def click_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage: every test row's probability of label 1 by each click model, fitted once on the training file."""
+    def build() -> DataFrame:
+        train, test = _click_frames(spark, data_dir)
+        learners = {"logistic": models.logistic_lbfgs(), "forest": models.random_forest(seed=SEED),
+                    "boosted": models.boosted_trees(seed=SEED)}
+        scored = [models.score(learner.fit(train), test, with_probability=True).withColumn("model", F.lit(name))
+                  for name, learner in learners.items()]
+        return functools.reduce(DataFrame.unionByName, scored).select("model", "line_id", "label", "probability")
+    return stage(spark, table_path(spark, data_dir, "click_scores", ["click_lines"]), build)
+
+
+def click_cutoff_curve(spark, data_dir):
+    return models.cutoff_curve(click_scores(spark, data_dir))

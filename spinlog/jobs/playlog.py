@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlog.operators.observe import observed
-from spinlog.operators.stages import ensure, write_table
-from spinlog.plans import (charts, cleaning, novelty, overlap, rotation, stations as st,
+from spinlog.operators.stages import ensure, stage, write_table
+from spinlog.plans import (charts, cleaning, novelty, overlap, rotation, spelling, stations as st,
                            variety, volume)
 from spinlog.sources.tables import read_table
 from spinlog.workspace import table_path
@@ -281,3 +281,13 @@ def approx_heavy_artists(spark, data_dir):
 
 def artist_rotation_share(spark, data_dir, k: int = 10):
     return charts.artist_rotation_share(clean_play_log(spark, data_dir), k)
+
+
+def station_song_lead(spark, data_dir, after: str = "2016-04"):
+    return novelty.station_song_lead(clean_play_log(spark, data_dir), after)
+
+
+def song_spelling_map(spark, data_dir):
+    spelled = stage(spark, table_path(spark, data_dir, "spellings", ["airplays"]),
+                    lambda: spelling.spellings(clean_play_log(spark, data_dir)))
+    return spelling.song_spelling_map(spelled)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinlog.functions.calendar import utc_hour
 from spinlog.operators.dedupe import keep_last
 from spinlog.sources.responses import (ARTIST_BODY, AUDIO_FEATURES, FEATURE_BODY, SEARCH_BODY,
                                        is_valid, parse_body)
@@ -132,3 +133,53 @@ def refetch_gaps(responses: DataFrame) -> DataFrame:
     return first.join(earlier, "search_key", "left").select(
         "search_key", "attempts", F.coalesce("_failures", F.lit(0).cast("long")).alias("failures"),
         found.alias("first_usable_at"), (micros / 1e6).alias("delay_s"))
+
+
+SOUND = ["tempo", "danceability", "energy", "valence"]
+
+
+def hourly_sound_profile(clean: DataFrame, responses: DataFrame, features: DataFrame) -> DataFrame:
+    """Per station and UTC hour: plays, plays with known audio features, and those features' means.
+
+    Some logs print upper case, so songs and search keys compare by lower case, and the
+    latest usable response to any spelling counts. Plays are counted per hour and song
+    before they meet the catalogue, so a hot song brings one row per station and hour.
+    """
+    key = F.lower(search_key(F.col("artist"), F.col("title"))).alias("search_key")
+    songs = (clean.groupBy("station", utc_hour("epoch_s").alias("hour"), key)
+             .agg(F.count(F.lit(1)).alias("_n")))
+    results = latest_search_results(responses.withColumn("search_key", F.lower("search_key")))
+    tracks = results.select("search_key", F.get(F.col("items"), 0)["id"].alias("track_id"))
+    known = features.select("track_id", *SOUND, F.lit(True).alias("_known"))
+    plays = songs.join(tracks, "search_key", "left").join(known, "track_id", "left")
+    n = F.col("_n")
+    return plays.groupBy("station", "hour").agg(
+        F.sum(n).alias("plays"), F.sum(F.when(F.col("_known"), n).otherwise(0)).alias("described"),
+        *[F.try_divide(F.sum(n * F.col(c)), F.sum(F.when(F.col(c).isNotNull(), n)).cast("double")).alias(c)
+          for c in SOUND])
+
+
+def fetch_backlog(clean: DataFrame, responses: DataFrame, features: DataFrame, artists: DataFrame) -> DataFrame:
+    """Catalogue lookups that are still missing, with the plays behind each: kind, ref and plays.
+
+    A song without a usable search response needs a 'search' for its key. Otherwise its
+    first hit needs 'features' and the hit's first artist an 'artist' record, if there
+    is none. A usable response without a hit is an answer and needs nothing.
+    """
+    songs = (clean.groupBy(search_key(F.col("artist"), F.col("title")).alias("search_key"))
+             .agg(F.count(F.lit(1)).alias("plays")))
+    results = latest_search_results(responses)
+    first = F.get(F.col("items"), 0)
+
+    def lookup(kind: str, ref: F.Column) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), ref.alias("ref"))
+
+    # The search key of a song that was answered is null, like the ids of one that was not.
+    needs = F.array(lookup("search", F.when(F.col("response_id").isNull(), F.col("search_key"))),
+                    lookup("features", first["id"]), lookup("artist", F.get(first["artists"], 0)["id"]))
+    wanted = (songs.join(results, "search_key", "left").select(F.explode(needs).alias("_need"), "plays")
+              .select("_need.*", "plays").filter(F.col("ref").isNotNull())
+              .groupBy("kind", "ref").agg(F.sum("plays").alias("plays")))
+    held = (features.select(F.lit("features").alias("kind"), F.col("track_id").alias("ref"))
+            .unionByName(artists.select(F.lit("artist").alias("kind"), F.col("artist_id").alias("ref"))))
+    return wanted.join(held, ["kind", "ref"], "left_anti")

@@ -73,3 +73,22 @@ def song_lifecycle(clean: DataFrame) -> DataFrame:
         F.sum("_plays").alias("plays"), F.sum("_days").alias("active_days"), peak.alias("_peak"))
         .select(*SONG, "first_day", "last_day", "plays", "active_days",
                 F.col("_peak.month").alias("peak_month"), F.col("_peak._plays").alias("peak_plays")))
+
+
+def station_song_lead(clean: DataFrame, after: str = "2016-04") -> DataFrame:
+    """Per station, over songs that others aired too: how many it aired first, and its mean delay in days.
+
+    Songs compare by lower-cased artist and title. Those first aired anywhere up to the
+    month ``after`` are left out, since they may be older than the log. A tie counts as
+    first for every tied station.
+    """
+    debuts = (clean.groupBy("station", F.lower("artist").alias("_artist"), F.lower("title").alias("_title"))
+              .agg(F.min("epoch_s").alias("_debut")))
+    # A song's list holds at most one entry per station.
+    songs = (debuts.groupBy("_artist", "_title")
+             .agg(F.collect_list(F.struct("station", "_debut")).alias("_on"), F.min("_debut").alias("_first"))
+             .filter((F.size("_on") >= 2) & (month_label(utc_day("_first")) > after)))
+    aired = songs.select(F.inline("_on"), "_first")
+    return aired.groupBy("station").agg(
+        F.count(F.lit(1)).alias("shared_songs"), F.count_if(F.col("_debut") == F.col("_first")).alias("led"),
+        F.avg((F.col("_debut") - F.col("_first")) / 86400).alias("mean_lag_days"))
