@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.jobs.playlog import clean_play_log
-from spinlog.operators.stages import ensure, stage
+from spinlog.operators.growing import up_to_date
+from spinlog.operators.stages import stage
 from spinlog.operators.upsert import hash_bucket, upsert
 from spinlog.plans import catalogue as cat
 from spinlog.plans import charts, profile
@@ -50,16 +51,16 @@ def merge_artist_fetches(spark: SparkSession, path: str, responses: DataFrame) -
 
 
 def _feature_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
-    path = table_path(spark, data_dir, "audio_features", ["feature_responses"])
-    ensure(spark, path, lambda: merge_feature_fetches(
-        spark, path, read_table(spark, data_dir, "feature_responses")))
+    """The feature table; only response files that came since the last run are read and merged."""
+    path = up_to_date(spark, table_path(spark, data_dir, "audio_features"), data_dir, "feature_responses",
+                      lambda table, rows: merge_feature_fetches(spark, table, rows))
     return spark.read.parquet(path).select(*cat.FEATURE_COLUMNS, *(["bucket"] if keep_bucket else []))
 
 
 def _artist_table(spark: SparkSession, data_dir: str, keep_bucket: bool = False) -> DataFrame:
-    path = table_path(spark, data_dir, "artists", ["artist_responses"])
-    ensure(spark, path, lambda: merge_artist_fetches(
-        spark, path, read_table(spark, data_dir, "artist_responses")))
+    """The artist table; only response files that came since the last run are read and merged."""
+    path = up_to_date(spark, table_path(spark, data_dir, "artists"), data_dir, "artist_responses",
+                      lambda table, rows: merge_artist_fetches(spark, table, rows))
     return spark.read.parquet(path).select(*cat.ARTIST_COLUMNS, *(["bucket"] if keep_bucket else []))
 
 

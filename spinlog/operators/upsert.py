@@ -46,7 +46,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     """
     choose = merge or (lambda rows: merge_rows(rows, keys, order, prefer))
     if not is_committed(spark, path):
-        merged = choose(updates)
+        merged = choose(updates).hint("rebalance", *partition_by)
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     recover(spark, path)
@@ -58,7 +58,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     wanted = F.col(last).isin([v for v in values if v is not None])
     existing = existing.filter(wanted | F.col(last).isNull() if None in values else wanted)
     same = [existing[c].eqNullSafe(touched[c]) for c in partition_by]
-    merged = choose(existing.join(touched, same, "left_semi").unionByName(updates))
+    # Rebalancing gives a small partition one file and splits a large one.
+    merged = choose(existing.join(touched, same, "left_semi").unionByName(updates)).hint("rebalance", *partition_by)
     (merged.withColumns({_WRITE: F.lit(uuid.uuid4().hex), _PARTITIONS: F.lit(",".join(partition_by))})
      .write.mode("overwrite").parquet(f"{path}-next"))
     recover(spark, path)
@@ -73,6 +74,6 @@ def recover(spark: SparkSession, path: str) -> None:
     write = rows.select(_WRITE, _PARTITIONS).first()
     if write is None or (is_committed(spark, applied) and spark.read.parquet(applied).first()[0] == write[0]):
         return
-    (rows.drop(_WRITE, _PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.drop(_WRITE, _PARTITIONS).hint("rebalance", *write[1].split(",")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*write[1].split(",")).parquet(path))
     spark.createDataFrame([(write[0],)], f"{_WRITE} string").write.mode("overwrite").parquet(applied)

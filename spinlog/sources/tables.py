@@ -6,6 +6,8 @@ fails the job at planning time instead of silently producing nulls.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -109,14 +111,18 @@ def table_file(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` and check it against its declared schema.
+def read_files(spark: SparkSession, name: str, paths: Sequence[str]) -> DataFrame:
+    """Read some files of table ``name`` and check them against its declared schema.
 
-    Only the Parquet footer is read to check the schema; the scan itself stays
+    Only a Parquet footer is read to check the schema; the scan itself stays
     lazy, so later filters and projections still reach the Parquet reader.
     """
     declared = SCHEMAS[name]
-    path = table_file(data_dir, name)
-    df = spark.read.parquet(path)
-    check_schema(df.schema, declared, path)
+    df = spark.read.parquet(*paths)
+    check_schema(df.schema, declared, paths[0])
     return df.select(*[f.name for f in declared.fields])
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` and check it against its declared schema."""
+    return read_files(spark, name, [table_file(data_dir, name)])
