@@ -93,3 +93,28 @@ def test_click_lines_quarantine(spark):
     lines = spark.createDataFrame(rows, "line_id bigint, file string, line string")
     assert [r.line_id for r in ex.click_examples(lines).collect()] == [1]
     assert sorted(r.line_id for r in ex.malformed_click_lines(lines).collect()) == [3, 4, 5]
+
+
+def test_fits_leave_the_session_alone(spark, monkeypatch):
+    """A query that runs beside a fit keeps its settings."""
+    _, df = _points(spark)
+    seen = set()
+    summed = linear.summed
+
+    def watch(*args):
+        seen.add((spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled")))
+        return summed(*args)
+
+    monkeypatch.setattr(linear, "summed", watch)
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled")
+    linear.fit_logistic_gd(df, iterations=2)
+    linear.fit_perceptron(df, epochs=2)
+    assert seen == {before}
+
+
+def test_missing_features_and_labels(spark):
+    rows = [(0, 1.0, [1.0, None]), (1, 0.0, [-1.0]), (2, None, [5.0, 5.0])]
+    df = spark.createDataFrame(rows, "line_id bigint, label double, features array<double>")
+    full = spark.createDataFrame([(0, 1.0, [1.0, 0.0]), (1, 0.0, [-1.0, 0.0])], df.schema)
+    assert linear.fit_logistic_gd(df, iterations=3).weights == linear.fit_logistic_gd(full, iterations=3).weights
+    assert linear.fit_logistic_gd(df.limit(0)).weights == []
