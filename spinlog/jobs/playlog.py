@@ -7,8 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinlog.operators.growing import up_to_date
 from spinlog.operators.observe import observed
-from spinlog.operators.stages import ensure, stage, write_table
+from spinlog.operators.stages import stage, write_table
+from spinlog.operators.upsert import upsert
 from spinlog.plans import (charts, cleaning, novelty, overlap, rotation, spelling, stations as st,
                            variety, volume)
 from spinlog.sources.tables import read_table
@@ -25,24 +27,24 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stations")
 
 
-def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write (once for each state of the log) and return the clean play table.
+def merge_plays(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Merge raw log rows into the clean play table at ``table``: per station and second the earliest scrape wins.
 
-    All slot winners are written in one pass, partitioned by whether their artist or
-    title is blank and by station; blank ones are not plays. A rerun after a stop
-    overwrites any uncommitted output, so rows never double.
+    Winners without a song go to a quarantine table beside it.
     """
-    path = table_path(spark, data_dir, "slot_winners", ["airplays"])
+    upsert(spark, table, cleaning.stored_rows(rows), cleaning.SLOT, cleaning.SLOT_ORDER, cleaning.STORED_BY, prefer="lowest")
+    blank = spark.read.schema(cleaning.STORED).parquet(table).filter("blank")
+    write_table(blank.select(*cleaning.CLEAN_COLUMNS), f"{table}-quarantine")
+
 
-    def write() -> None:
-        winners = cleaning.slot_winners(airplays(spark, data_dir))
-        rows = cleaning.as_clean(winners).withColumn("blank", cleaning.blank_song(winners))
-        # Rebalancing gives a small station one file and splits a large one. Rows sorted by
-        # time let date-range analyses skip most row groups.
-        write_table(rows.hint("rebalance", "station").sortWithinPartitions("blank", "station", "epoch_s"),
-                    path, ["blank", "station"])
+def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean play table, with all log files merged that came since the last run.
 
-    ensure(spark, path, write)
+    Only the months that new rows fall into are written again. A run that stopped half
+    way is made up for by the next one, so rows never double.
+    """
+    path = up_to_date(spark, table_path(spark, data_dir, "plays"), data_dir, "airplays",
+                      lambda table, rows: merge_plays(spark, table, rows))
     return (spark.read.schema(cleaning.STORED).parquet(path).filter(~F.col("blank"))
             .select(*cleaning.CLEAN_COLUMNS))
 

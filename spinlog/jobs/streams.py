@@ -1,4 +1,4 @@
-"""Jobs that maintain tables incrementally: batch merges and streams over the raw logs.
+"""Jobs that maintain tables from streams over the raw logs.
 
 Each job keeps its tables and stream checkpoints in its own folder under the
 session's shared checkpoint directory; running it again resumes from there.
@@ -7,59 +7,13 @@ session's shared checkpoint directory; running it again resumes from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spinlog.operators.stages import exclusive, write_table
+from spinlog.operators.stages import exclusive
 from spinlog.plans.cleaning import CLEAN_COLUMNS
-from spinlog.sources.tables import read_table
 from spinlog.streaming import plays
-from spinlog.streaming.slots import (blank_from_slots, clean_from_slots, merge_into_slots,
-                                     merged_batches, read_slots, record_batch)
 from spinlog.workspace import table_path
 
 
-def scrape_quarters(airplays: DataFrame) -> list[tuple[str, int, int]]:
-    """(batch id, first, last human_date) of each calendar quarter of scrape time.
-
-    The id holds the number and a digest of the quarter's rows, so a quarter that gained
-    or changed rows is a new batch.
-    """
-    scraped = F.timestamp_millis("human_date")
-    digest = F.sum(F.pmod(F.xxhash64(*airplays.columns), F.lit(1 << 31)))
-    spans = (airplays.groupBy(F.year(scraped).alias("y"), F.quarter(scraped).alias("q"))
-             .agg(F.min("human_date").alias("lo"), F.max("human_date").alias("hi"),
-                  F.count(F.lit(1)).alias("n"), digest.alias("digest")).orderBy("y", "q").collect())
-    return [(f"{r['y']}-Q{r['q']}-{r['n']}-{r['digest']}", r["lo"], r["hi"]) for r in spans]
-
-
-def merge_play_batches(spark: SparkSession, root: str, batches) -> None:
-    """Merge ``(batch_id, raw rows)`` pairs into the slot table under ``root``.
-
-    Batches already in the batch log are skipped; a batch interrupted before
-    it was logged is merged again, which is harmless because merging is
-    idempotent. Each batch's blank winners are rewritten to the quarantine table.
-    """
-    slots, log = f"{root}/slots", f"{root}/batch_log"
-    done = merged_batches(spark, log)
-    for batch_id, rows in batches:
-        if batch_id in done:
-            continue
-        merge_into_slots(spark, slots, rows)
-        record_batch(spark, log, batch_id)
-    write_table(blank_from_slots(read_slots(spark, slots)), f"{root}/quarantine")
-
-
-def incremental_play_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean play table built by merging the airplay log quarter by quarter of scrape time."""
-    raw = read_table(spark, data_dir, "airplays")
-    root = table_path(spark, data_dir, "incremental_plays")
-    batches = ((b, raw.filter((F.col("human_date") >= lo) & (F.col("human_date") <= hi)))
-               for b, lo, hi in scrape_quarters(raw))
-    with exclusive(root):
-        merge_play_batches(spark, root, batches)
-    return clean_from_slots(read_slots(spark, f"{root}/slots")).select(*CLEAN_COLUMNS)
-
-
 def _run(spark, data_dir, name, maintain) -> DataFrame:
     root = table_path(spark, data_dir, name)
     with exclusive(root):

@@ -19,7 +19,7 @@ from spinlog.operators.dedupe import keep_first, keep_last
 from spinlog.operators.stages import is_committed
 
 
-_WRITE, _PARTITIONS = "_write_id", "_partitioned_by"
+_WRITE, _PARTITIONS, _KEYS = "_write_id", "_partitioned_by", "_sorted_by"
 
 
 def hash_bucket(col: str, buckets: int) -> F.Column:
@@ -36,6 +36,12 @@ def merge_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     raise ValueError(f"prefer must be 'lowest' or 'highest', not {prefer!r}")
 
 
+def _laid_out(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """One file for a small partition and several for a large one, each sorted by key to let readers skip rows."""
+    order = [*partition_by, *(k for k in keys if k not in partition_by)]
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*order)
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
            order: Sequence[str], partition_by: Sequence[str], prefer: str = "highest",
            merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -46,7 +52,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     """
     choose = merge or (lambda rows: merge_rows(rows, keys, order, prefer))
     if not is_committed(spark, path):
-        merged = choose(updates).hint("rebalance", *partition_by)
+        merged = _laid_out(choose(updates), partition_by, keys)
         merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     recover(spark, path)
@@ -58,9 +64,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     wanted = F.col(last).isin([v for v in values if v is not None])
     existing = existing.filter(wanted | F.col(last).isNull() if None in values else wanted)
     same = [existing[c].eqNullSafe(touched[c]) for c in partition_by]
-    # Rebalancing gives a small partition one file and splits a large one.
-    merged = choose(existing.join(touched, same, "left_semi").unionByName(updates)).hint("rebalance", *partition_by)
-    (merged.withColumns({_WRITE: F.lit(uuid.uuid4().hex), _PARTITIONS: F.lit(",".join(partition_by))})
+    merged = choose(existing.join(touched, same, "left_semi").unionByName(updates))
+    (merged.withColumns({_WRITE: F.lit(uuid.uuid4().hex), _PARTITIONS: F.lit(",".join(partition_by)),
+                         _KEYS: F.lit(",".join(keys))})
      .write.mode("overwrite").parquet(f"{path}-next"))
     recover(spark, path)
 
@@ -71,9 +77,10 @@ def recover(spark: SparkSession, path: str) -> None:
     if not is_committed(spark, pending):
         return
     rows = spark.read.parquet(pending)
-    write = rows.select(_WRITE, _PARTITIONS).first()
+    write = rows.select(_WRITE, _PARTITIONS, _KEYS).first()
     if write is None or (is_committed(spark, applied) and spark.read.parquet(applied).first()[0] == write[0]):
         return
-    (rows.drop(_WRITE, _PARTITIONS).hint("rebalance", *write[1].split(",")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*write[1].split(",")).parquet(path))
+    partition_by = write[1].split(",")
+    (_laid_out(rows.drop(_WRITE, _PARTITIONS, _KEYS), partition_by, write[2].split(",")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
     spark.createDataFrame([(write[0],)], f"{_WRITE} string").write.mode("overwrite").parquet(applied)

@@ -19,9 +19,11 @@ from spinlog.operators.dedupe import keep_first
 
 SLOT = ["station", "epoch_s"]
 SLOT_ORDER = ["human_date", "artist", "title"]
+#: The stored clean play table lies in one folder per station and month.
+STORED_BY = ["station", "month"]
 #: Declared for reading the stored table back, so that a station such as '007' stays text.
 STORED = ("station string, epoch_s bigint, aired_at timestamp, day date, human_date bigint, artist string, "
-          "title string, all_artists string, blank boolean")
+          "title string, all_artists string, blank boolean, month string")
 CLEAN_COLUMNS = ["station", "epoch_s", "aired_at", "day", "human_date", "artist", "title",
                  "all_artists"]
 
@@ -45,6 +47,15 @@ def as_clean(winners: DataFrame) -> DataFrame:
         "human_date", "artist", "title", "all_artists")
 
 
+def stored_rows(airplays: DataFrame) -> DataFrame:
+    """Raw rows as the clean play table stores them.
+
+    Blank songs are stored too and marked, since a later, worse row for a slot must
+    still lose to the blank row that won it.
+    """
+    return as_clean(airplays).withColumns({"blank": blank_song(airplays), "month": month_label("day")})
+
+
 def clean_plays(airplays: DataFrame) -> DataFrame:
     """One clean play per (station, epoch_s); empty slots are dropped."""
     winners = slot_winners(airplays)

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import month_label, utc_day
-from spinlog.operators.stages import is_committed
 from spinlog.operators.upsert import recover, upsert
 from spinlog.plans.cleaning import SLOT, SLOT_ORDER, as_clean, blank_song
 
@@ -42,19 +41,3 @@ def read_slots(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_from_slots(slots: DataFrame) -> DataFrame:
     return as_clean(slots.filter(~blank_song(slots)))
-
-
-def blank_from_slots(slots: DataFrame) -> DataFrame:
-    return as_clean(slots.filter(blank_song(slots)))
-
-
-def merged_batches(spark: SparkSession, log_path: str) -> set[str]:
-    """Ids of batches already merged, read from the batch log."""
-    if not is_committed(spark, log_path):
-        return set()
-    return {r["batch_id"] for r in spark.read.parquet(log_path).select("batch_id").collect()}
-
-
-def record_batch(spark: SparkSession, log_path: str, batch_id: str) -> None:
-    """Append a batch id to the batch log once its merge has committed."""
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(log_path)

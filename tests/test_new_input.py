@@ -26,7 +26,7 @@ def test_added_files_reach_every_result(spark, tmp_path):
     scraped = day * 1000
     _add(spark, folder, [("007", day, scraped, "a", "x"), ("12", day + 5, scraped + 1, " ", "y")])
     assert playlog.station_totals(spark, folder).count() == 1
-    runs = (streams.incremental_play_merge, streams.streaming_clean_plays, playlog.clean_play_log)
+    runs = (streams.streaming_clean_plays, playlog.clean_play_log)
     for run in runs:
         assert _songs(run(spark, folder)) == [("007", day, "x")]
     assert streams.streaming_first_airings(spark, folder).count() == 1
