@@ -1,12 +1,15 @@
 """SentencePiece encoding and decoding as joins over distinct words.
 
-Each distinct word of the corpus becomes a lattice: its substrings of bounded length
+Each common word of the corpus becomes a lattice: its substrings of bounded length
 are joined with the table of pieces, and the matches are the lattice's edges. A fold
 over a word's edges picks its segmentation. Unigram models take the path with the
 highest score (Viterbi). Merge-based models (BPE) define their segmentation by the
-order of merges instead, so there the edges are applied in that order. Very long words
-are rare, and some pieces of several spaces come before their own parts in that order;
-such words are folded one by one where they are needed.
+order of merges instead, so there the edges are applied in that order.
+
+Most distinct words of a corpus occur once or twice. Joining them would cost more than
+it saves, so they are folded where they stand, by the same rules. So are very long words
+and those with several spaces in a row, whose pieces come before their own parts in the
+order of merges. Which words count as common only changes the time that encoding takes.
 """
 
 from __future__ import annotations
@@ -26,8 +29,12 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters of the longest words that are joined with the table of pieces.
 LONGEST_WORD = 100
-#: Characters of text that one task encodes with the words found in it.
-BUCKET_CHARS = 8_000_000
+#: Common words are counted in about this many documents, and so many of them are sent to every task (about 4 MB).
+COMMON_SAMPLE, COMMON_WORDS = 20_000, 20_000
+#: Characters up to which looking at all neighbours is faster than keeping a queue of them.
+SHORT_WORD = 32
+#: Texts encoded at once; a task remembers the rare words of so many.
+TEXTS = 2_000
 
 #: Pieces never cross from letters to other characters, so words end there and nowhere else.
 _WORD = rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+|(?<={SPACE}))"
@@ -131,7 +138,7 @@ def best_path(word: Column, edges: Column, first_byte: int) -> Column:
     return F.element_at(F.aggregate(steps, start, extend), -1)["ids"]
 
 
-class LongWords(dict):
+class Words(dict):
     """Places of words in a list of ids; words that are not in it yet are folded and added.
 
     The time for a word grows with its length, not with the square of it.
@@ -156,7 +163,24 @@ class LongWords(dict):
         return ids
 
     def _merged(self, word: str) -> list[int]:
-        """Joins the neighbours that make the best piece, from the left, until none do."""
+        """Ends of the parts left after joining the neighbours that make the best piece, from the left, until none do."""
+        return self._merged_short(word) if len(word) <= SHORT_WORD else self._merged_long(word)
+
+    def _merged_short(self, word: str) -> list[int]:
+        table, none = self.table, (float("inf"),)
+        ends = list(range(len(word) + 1))
+        # The cost of joining each part with the next one.
+        costs = [table.get(word[i : i + 2], none)[0] for i in range(len(word) - 1)]
+        while costs and (least := min(costs)) != none[0]:
+            at = costs.index(least)
+            del ends[at + 1], costs[at]
+            if at < len(costs):
+                costs[at] = table.get(word[ends[at] : ends[at + 2]], none)[0]
+            if at:
+                costs[at - 1] = table.get(word[ends[at - 1] : ends[at + 1]], none)[0]
+        return ends
+
+    def _merged_long(self, word: str) -> list[int]:
         size, heap = len(word), []
         after, before = list(range(1, size + 1)), list(range(-1, size))
 
@@ -194,39 +218,45 @@ class LongWords(dict):
         return ends[::-1]
 
 
+def common_words(docs: DataFrame, pieces: Pieces) -> DataFrame:
+    """``word`` and its ``ids`` for the most frequent words of a sample of ``docs``."""
+    share = min(1.0, COMMON_SAMPLE / max(1, docs.count()))
+    texts = docs.select(normalized(F.col("text")).alias("text")).where(corpus.sampled(F.col("text"), share))
+    words = (texts.select(F.explode(F.array_distinct(split_words(F.col("text")))).alias("word"))
+             .where((F.length("word") <= LONGEST_WORD) & ~F.contains("word", F.lit(3 * SPACE)))
+             .groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(COMMON_WORDS))
+    chosen = (merged if pieces.merges else best_path)(F.col("word"), F.col("edges"), pieces.first_byte)
+    return lattice(corpus.kept(words).select("word").repartition("word"), pieces).select("word", chosen.alias("ids"))
+
+
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """doc_id and token ids of every row of ``docs``. A null or empty text has none."""
-    rows = docs.select("doc_id", normalized(F.col("text")).alias("text"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BUCKET_CHARS + 1)).alias("bucket")
-    used = rows.select(bucket, F.explode(F.array_distinct(split_words(F.col("text")))).alias("word")).where(
-        (F.length("word") <= LONGEST_WORD) & ~F.contains("word", F.lit(3 * SPACE))).distinct()
-    edges = lattice(used.select("word").distinct(), pieces)
-    chosen = (merged if pieces.merges else best_path)(F.col("word"), F.col("edges"), pieces.first_byte)
-    known = used.join(edges.select("word", chosen.alias("ids")), "word")
+    table = common_words(docs, pieces).toArrow()
+    common = table.column("word").to_pylist()
+    lists = table.column("ids").combine_chunks()
+    bounds, flat = (lists.offsets.to_numpy(), lists.values.to_numpy()) if len(common) else (np.zeros(1, int), np.empty(0, np.int32))
 
-    def assemble(texts: pa.Table, table: pa.Table) -> pa.Table:
+    def assemble(batches):
         import regex
 
-        words, ids = table.column("word").to_pylist(), table.column("ids").combine_chunks()
-        place = LongWords(words, pieces)
-        starts, values = ids.offsets.to_numpy(), ids.values.to_numpy()
-        find, out, ends = regex.compile(_WORD).findall, [np.empty(0, np.int32)], [0]
-        for text in texts.column("text").to_pylist():
-            at = np.fromiter(map(place.__getitem__, find(text)), np.int64)
+        find = regex.compile(_WORD).findall
+        for batch in (b.slice(lo, TEXTS) for b in batches for lo in range(0, len(b), TEXTS)):
+            place, starts, values = Words(common, pieces), bounds, flat
+            found = [np.fromiter(map(place.__getitem__, find(text)), np.int64) for text in batch.column("text").to_pylist()]
             if place.added:
                 starts = np.append(starts, starts[-1] + np.cumsum([len(x) for x in place.added]))
-                values = np.concatenate([values[: starts[-len(place.added) - 1]], *place.added]).astype(np.int32)
-                place.added = []
+                values = np.concatenate([values, *place.added]).astype(np.int32)
+            at = np.concatenate(found)
             sizes = starts[at + 1] - starts[at]
-            shift = np.repeat(starts[at] - np.cumsum(sizes) + sizes, sizes)
-            out.append(values[np.arange(len(shift)) + shift])
-            ends.append(ends[-1] + len(shift))
-        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(out), pa.int32()))
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": tokens})
-
-    return rows.select("doc_id", "text", bucket).groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(
-        assemble, "doc_id long, ids array<int>")
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            ids = values[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], sizes)]
+            texts = ends[np.concatenate([[0], np.cumsum([len(x) for x in found])])]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pa.array(ids, pa.int32()))],
+                ["doc_id", "ids"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), normalized(F.col("text")).alias("text"))
+    return rows.mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(ids: Column, pieces: Pieces) -> Column:

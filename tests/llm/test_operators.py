@@ -245,4 +245,14 @@ def test_viterbi_finds_the_best_path(spark):
     words = spark.createDataFrame([("abab",), ("a",), ("abc",)], "word string")
     best = subwords.lattice(words, pieces).select("word", subwords.best_path(subwords.F.col("word"), subwords.F.col("edges"), pieces.first_byte).alias("ids"))
     assert dict(map(tuple, best.collect())) == {"abab": [0, 3, 1], "a": [0], "abc": [2, 10 + ord("c")]}
-    assert [subwords.LongWords([], pieces).fold(w) for w in ("abab", "a", "abc")] == [[0, 3, 1], [0], [2, 10 + ord("c")]]
+    assert [subwords.Words([], pieces).fold(w) for w in ("abab", "a", "abc")] == [[0, 3, 1], [0], [2, 10 + ord("c")]]
+
+
+def test_short_and_long_words_are_merged_alike():
+    rnd = random.Random(8)
+    parts = ["a", "b", "ab", "ba", "aa", "aba", "abab", "bb", "aab", "baba"]
+    words = subwords.Words([], subwords.Pieces([(p, i, -float(i)) for i, p in enumerate(parts)], 20, []))
+    words.fold("a")
+    for n in range(1, 30):
+        word = "".join(rnd.choice("aab") for _ in range(n))
+        assert words._merged_short(word) == words._merged_long(word)
