@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from spinlog.workspace import checkpoint_root
 
@@ -23,6 +23,13 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.encode(text, "UTF-8")) % FOLDS == HELD_OUT
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def kept(df: DataFrame) -> DataFrame:
     """The rows written once to the session's shared checkpoint folder.
 
@@ -48,3 +55,19 @@ def sent_if_small(df: DataFrame) -> DataFrame:
 def sampled(key: Column, share: Column | float) -> Column:
     """A fixed pseudo-random choice of about ``share`` of the keys."""
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000
+
+
+def placed(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Adds ``place``, each row's position from 0 within its ``group`` by ``order``.
+
+    Rows are dealt to tasks by range, so a large group spreads over many of them.
+    """
+    ranged = kept(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                  .withColumn("_at", F.monotonically_increasing_id()))
+    # The id's upper bits name the task that wrote the row.
+    ranged = ranged.withColumn("_task", F.shiftright("_at", 33))
+    runs = ranged.groupBy(group, "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(group).orderBy("_task")) - F.col("_n")
+    runs = kept(runs.select(group, "_task", (F.col("_first") - before).alias("_shift")))
+    return (ranged.join(sent_if_small(runs), [group, "_task"])
+            .withColumn("place", F.col("_at") - F.col("_shift")).drop("_at", "_task", "_shift"))

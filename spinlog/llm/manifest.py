@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from spinlog.llm import corpus
 
@@ -57,22 +57,6 @@ class Manifest:
     top_nodes: DataFrame
 
 
-def placed(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Adds ``place``, each row's position from 0 within its ``tree`` by ``order``.
-
-    Rows are dealt to tasks by range, so a large tree spreads over many of them.
-    """
-    ranged = corpus.kept(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-                         .withColumn("_at", F.monotonically_increasing_id()))
-    # The id's upper bits name the task that wrote the row.
-    ranged = ranged.withColumn("_task", F.shiftright("_at", 33))
-    runs = ranged.groupBy("tree", "_task").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.partitionBy("tree").orderBy("_task")) - F.col("_n")
-    runs = corpus.kept(runs.select("tree", "_task", (F.col("_first") - before).alias("_shift")))
-    return (ranged.join(corpus.sent_if_small(runs), ["tree", "_task"])
-            .withColumn("place", F.col("_at") - F.col("_shift")).drop("_at", "_task", "_shift"))
-
-
 def _width(size: int, level: int) -> int:
     """Nodes that a tree of ``size`` leaves has at ``level``."""
     return -(-size // (1 << (BITS * level)))
@@ -130,14 +114,14 @@ def build(docs: DataFrame, received: Column | None = None, block_levels: int = B
     rows = corpus.kept(docs.select(
         "doc_id", tree.alias("tree"), leaf_digest().alias("digest"),
         leaf_digest(received).alias("received")))
-    leaves = placed(rows, ["doc_id", "digest"])
+    leaves = corpus.placed(rows, "tree", ["doc_id", "digest"])
     sizes = corpus.kept(leaves.groupBy("tree").agg(F.count("*").alias("size")))
     leaves = corpus.kept(leaves.join(corpus.sent_if_small(sizes), "tree"))
     nodes = inner_nodes(leaves, block_levels)
 
     n_trees = sizes.count()
     subroots = roots(leaves, nodes).select(F.lit(TOP).alias("tree"), F.col("tree").alias("name"), "digest")
-    top = corpus.kept(placed(subroots, ["name"]).withColumn("size", F.lit(n_trees).cast("long")))
+    top = corpus.kept(corpus.placed(subroots, "tree", ["name"]).withColumn("size", F.lit(n_trees).cast("long")))
     above = inner_nodes(top, block_levels)
     root = roots(top, above).first()
     names = top.select(F.col("name").alias("tree"), F.col("place").alias("tree_place"), F.col("size").alias("trees"))

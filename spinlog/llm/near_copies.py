@@ -289,10 +289,11 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
         "rows").where("_copy or rows > 1")
     # Most rows are neither copies nor repeated, so only the few others are looked up.
     marked = corpus.sent_if_small(corpus.kept(marked))
-    named = docs.withColumn("_text", F.xxhash64("text"))
-    here = named["doc_id"].eqNullSafe(marked["_doc"]) & (named["_text"] == marked["_id"])
-    repeated = named.join(marked.where("not _copy"), here, "left_semi").dropDuplicates(["doc_id", "_text"])
-    return named.join(marked, here, "left_anti").union(repeated).drop("_text")
+    text_id = corpus.new_name(docs, "text_id")
+    named = docs.withColumn(text_id, F.xxhash64("text"))
+    here = named["doc_id"].eqNullSafe(marked["_doc"]) & (named[text_id] == marked["_id"])
+    repeated = named.join(marked.where("not _copy"), here, "left_semi").dropDuplicates(["doc_id", text_id])
+    return named.join(marked, here, "left_anti").union(repeated).drop(text_id)
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,22 @@
 
 Copies of a text form a group. Groups that weigh something in a shard are packed
 one by one; the many light ones are packed in bundles, so the driver places a few
-thousand items however large the corpus is. An item goes to the shard whose free
-capacity has the highest dot product with the item's own vector.
+thousand items however large the corpus is. Among the shards with enough bytes left, an
+item goes to the one whose free capacity has the highest dot product with the item's
+own vector. A group is split only if no shard could hold it.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spinlog.llm import corpus
 
 #: Shards of the corpus, and the packed items that an average shard is made of.
 SHARDS, ITEMS_PER_SHARD = 24, 256
-#: A group of copies larger than this share of a shard is split.
-WHOLE_GROUP = 1 / 8
+#: A group of copies larger than a shard is split into parts of about this share of a shard.
+PART = 1 / 8
 #: Bytes each row takes besides its text.
 ROW_BYTES = 8
 #: How much bytes, tokens and rows count in the dot product.
@@ -24,15 +25,17 @@ WEIGHTS = np.array([8.0, 1.0, 1.0])
 
 
 def pack(sizes: np.ndarray, n_bins: int, weights: np.ndarray = WEIGHTS) -> np.ndarray:
-    """The bin of each item, largest first, by the dot product with what each bin has left.
+    """The bin of each item, by the dot product with what each bin has left.
 
-    ``sizes`` has a row per item and a column per resource. Free capacity may fall
-    below zero, so every item finds a bin; ties go to the lowest bin.
+    ``sizes`` has a row per item and a column per resource; the first one decides which
+    bins have room, and the item with most of it comes first. If none has room, the item
+    goes to the bin with most left. Ties go to the lowest bin.
     """
     share = sizes / np.maximum(sizes.sum(axis=0), 1) * n_bins
     free, bins = np.ones((n_bins, sizes.shape[1])), np.zeros(len(sizes), int)
-    for i in np.argsort(-share @ weights, kind="stable"):
-        bins[i] = np.argmax(free @ (weights * share[i]))
+    for i in np.argsort(-share[:, 0], kind="stable"):
+        room = free[:, 0] >= share[i, 0]
+        bins[i] = np.argmax(np.where(room, free @ (weights * share[i]), -np.inf) if room.any() else free[:, 0])
         free[bins[i]] -= share[i]
     return bins
 
@@ -56,7 +59,8 @@ def assign_shards(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     shard_size = (rows.agg(F.sum("size")).first()[0] or 0) / n_shards
     heavy = (rows.groupBy("_copies").agg(F.sum("size").alias("_size"))
              .where(F.col("_size") > shard_size / ITEMS_PER_SHARD)
-             .select("_copies", F.ceil(F.col("_size") / (shard_size * WHOLE_GROUP)).alias("_pieces")))
+             .select("_copies", F.when(F.col("_size") <= shard_size, 1).otherwise(
+                 F.ceil(F.col("_size") / (shard_size * PART))).alias("_pieces")))
     # At most one heavy group for each item's worth of bytes, so this side is bounded.
     placed = rows.join(F.broadcast(heavy), "_copies", "left").withColumn("_item", F.when(
         F.col("_pieces").isNull(), F.pmod("_copies", F.lit(n_shards * ITEMS_PER_SHARD)),
@@ -69,9 +73,8 @@ def assign_shards(docs: DataFrame, n_shards: int = SHARDS) -> DataFrame:
         table.append((item[0], shard, filled[shard]))
         filled[shard] += item[3]
     plan = spark.createDataFrame(table, "_item long, shard int, _before long")
-    in_item = Window.partitionBy("_item").orderBy("doc_id", "_row")
-    return (placed.join(F.broadcast(plan), "_item")
-            .withColumn("slot", F.col("_before") + F.row_number().over(in_item) - 1)
+    return (corpus.placed(placed, "_item", ["doc_id", "_row"]).join(F.broadcast(plan), "_item")
+            .withColumn("slot", F.col("_before") + F.col("place"))
             .select("doc_id", "size", "text_crc32", "n_tokens", "shard", "slot"))
 
 

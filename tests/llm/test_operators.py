@@ -256,3 +256,23 @@ def test_short_and_long_words_are_merged_alike():
     for n in range(1, 30):
         word = "".join(rnd.choice("aab") for _ in range(n))
         assert words._merged_short(word) == words._merged_long(word)
+
+
+def test_shards_stay_even_with_many_empty_texts(spark):
+    """A quarter of all texts is empty; a group of copies that fits a shard stays whole."""
+    rnd = random.Random(6)
+    copies = "same words " * 30
+    texts = [(i, "" if i % 4 == 0 else copies if i % 40 == 1 else prose(i, rnd.randrange(5, 60))) for i in range(8000)]
+    rows = sharding.assign_shards(documents(spark, texts), 12).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 12 and sizes.max() - sizes.min() < 0.01 * sizes.mean()
+    assert rows.groupby("text_crc32")["shard"].nunique().max() == 1
+    assert all(sorted(g.slot) == list(range(len(g))) for _, g in rows.groupby("shard"))
+
+
+def test_columns_of_any_name_survive(spark):
+    docs = documents(spark, [(1, prose(1, 40)), (2, prose(1, 40)), (3, prose(2, 40))]).selectExpr(
+        "*", "'own' as _text", "'too' as text_id", "1 as TEXT_ID_")
+    kept = near_copies.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r._text, r.text_id) for r in kept.collect()) == [(1, "own", "too"), (3, "own", "too")]
