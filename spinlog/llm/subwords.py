@@ -30,11 +30,11 @@ SPACE = "▁"
 #: Characters of the longest words that are joined with the table of pieces.
 LONGEST_WORD = 100
 #: Common words are counted in about this many documents, and so many of them are sent to every task (about 4 MB).
-COMMON_SAMPLE, COMMON_WORDS = 20_000, 20_000
+COMMON_SAMPLE, COMMON_WORDS = 4_000, 20_000
 #: Characters up to which looking at all neighbours is faster than keeping a queue of them.
 SHORT_WORD = 32
 #: Texts encoded at once; a task remembers the rare words of so many.
-TEXTS = 2_000
+TEXTS = 5_000
 
 #: Pieces never cross from letters to other characters, so words end there and nowhere else.
 _WORD = rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+|(?<={SPACE}))"
@@ -67,7 +67,7 @@ class Pieces:
 def normalized(text: Column) -> Column:
     """Spaces as visible marks, one more in front. Null and empty texts stay empty."""
     text = F.coalesce(text, F.lit(""))
-    return F.when(text == "", text).otherwise(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)))
+    return F.when(text == "", text).otherwise(F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE))))
 
 
 def split_words(text: Column) -> Column:
@@ -156,9 +156,9 @@ class Words(dict):
     def fold(self, word: str) -> list[int]:
         self.table = self.table or {piece: (-score, i) for piece, i, score in self.pieces.rows}
         ends = self._merged(word) if self.pieces.merges else self._best_path(word)
-        ids = []
+        ids, find = [], self.table.get
         for start, end in zip(ends, ends[1:]):
-            known = self.table.get(word[start:end])
+            known = find(word[start:end])
             ids += [known[1]] if known else [self.pieces.first_byte + b for b in word[start:end].encode()]
         return ids
 
@@ -263,7 +263,7 @@ def decode(ids: Column, pieces: Pieces) -> Column:
     """The text that a list of ids stands for."""
     table = F.from_json(F.lit(json.dumps(pieces.decoded)), "array<string>")
     octets = F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""))
-    return F.substring(F.translate(F.decode(octets, "UTF-8"), SPACE, " "), F.lit(2), F.lit(2**31 - 1))
+    return F.substring(F.replace(F.decode(octets, "UTF-8"), F.lit(SPACE), F.lit(" ")), F.lit(2), F.lit(2**31 - 1))
 
 
 def encode_and_decode(docs: DataFrame, model: str | None = None) -> DataFrame:
