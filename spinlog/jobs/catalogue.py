@@ -179,3 +179,12 @@ def hourly_sound_profile(spark, data_dir):
 def catalogue_fetch_backlog(spark, data_dir):
     return cat.fetch_backlog(clean_play_log(spark, data_dir), read_table(spark, data_dir, "search_responses"),
                              latest_audio_features(spark, data_dir), latest_artists(spark, data_dir))
+
+
+def catalogue_match_audit(spark, data_dir):
+    return cat.match_audit(clean_play_log(spark, data_dir), read_table(spark, data_dir, "search_responses"))
+
+
+def playlist_updates(spark, data_dir):
+    charted = charts.charts_to_date(clean_play_log(spark, data_dir), CHART_SIZE)
+    return cat.playlist_updates(charted, read_table(spark, data_dir, "search_responses"))

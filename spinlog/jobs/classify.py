@@ -186,3 +186,12 @@ def click_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_cutoff_curve(spark, data_dir):
     return models.cutoff_curve(click_scores(spark, data_dir))
+
+
+def click_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage: the forest's loss of test F1 for each shuffled feature."""
+    def build() -> DataFrame:
+        train, _ = _click_frames(spark, data_dir)
+        test = click_examples(spark, data_dir).filter(F.col("file") == "test")
+        return models.feature_importance(models.random_forest(seed=SEED).fit(train), test, seed=SEED)
+    return stage(spark, table_path(spark, data_dir, "click_feature_importance", ["click_lines"]), build)

@@ -11,7 +11,7 @@ from spinlog.operators.growing import up_to_date
 from spinlog.operators.observe import observed
 from spinlog.operators.stages import stage, write_table
 from spinlog.operators.upsert import upsert
-from spinlog.plans import (charts, cleaning, novelty, overlap, rotation, spelling, stations as st,
+from spinlog.plans import (charts, cleaning, novelty, outages, overlap, rotation, spelling, stations as st,
                            variety, volume)
 from spinlog.sources.tables import read_table
 from spinlog.workspace import table_path
@@ -293,3 +293,11 @@ def song_spelling_map(spark, data_dir):
     spelled = stage(spark, table_path(spark, data_dir, "spellings", ["airplays"]),
                     lambda: spelling.spellings(clean_play_log(spark, data_dir)))
     return spelling.song_spelling_map(spelled)
+
+
+def log_outage_report(spark, data_dir):
+    return outages.log_outage_report(airplays(spark, data_dir))
+
+
+def song_suggestions(spark, data_dir, k: int = 10):
+    return overlap.song_suggestions(clean_play_log(spark, data_dir), k)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from spinlog.plans import text
+from spinlog.jobs.playlog import clean_play_log
+from spinlog.plans import mentions, text
 from spinlog.sources.tables import read_table
 
 
@@ -36,3 +37,7 @@ def top_words(spark, data_dir, k: int = 15):
 
 def station_top_words(spark, data_dir, k: int = 10):
     return text.station_top_words(notes(spark, data_dir), k)
+
+
+def note_artist_mentions(spark, data_dir):
+    return mentions.note_artist_mentions(notes(spark, data_dir), clean_play_log(spark, data_dir))

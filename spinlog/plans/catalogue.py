@@ -8,7 +8,7 @@ bodies of songs outside the charts are never parsed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import utc_hour
@@ -183,3 +183,53 @@ def fetch_backlog(clean: DataFrame, responses: DataFrame, features: DataFrame, a
     held = (features.select(F.lit("features").alias("kind"), F.col("track_id").alias("ref"))
             .unionByName(artists.select(F.lit("artist").alias("kind"), F.col("artist_id").alias("ref"))))
     return wanted.join(held, ["kind", "ref"], "left_anti")
+
+
+def match_audit(clean: DataFrame, responses: DataFrame) -> DataFrame:
+    """For every song played that the catalogue has hits for: the first hit, and the first one that is that song.
+
+    A hit is right if it has the song's title, perhaps with an edition suffix such as
+    ' - Remastered', and one of its artists has the artist's name. Case and surrounding
+    spaces don't matter.
+    """
+    def plain(name: F.Column) -> F.Column:
+        return F.lower(F.btrim(name, F.lit(" ")))
+
+    def right(hit: F.Column) -> F.Column:
+        name = plain(hit["name"])
+        titled = (name == F.col("_title")) | F.startswith(name, F.concat("_title", F.lit(" - ")))
+        return F.coalesce(titled & F.exists(hit["artists"], lambda a: plain(a["name"]) == F.col("_artist")), F.lit(False))
+
+    songs = clean.groupBy("artist", "title").agg(F.count(F.lit(1)).alias("plays"))
+    songs = songs.withColumns({"search_key": search_key(F.col("artist"), F.col("title")),
+                               "_artist": plain(F.col("artist")), "_title": plain(F.col("title"))})
+    found = songs.join(latest_search_results(responses).filter(F.size("items") > 0), "search_key")
+    # 1-based, 0 if no hit is right.
+    place = F.array_position(F.transform("items", right), F.lit(True)).cast("int")
+    found = found.withColumn("_place", F.nullif(place, F.lit(0)))
+    return found.select("artist", "title", "plays", F.size("items").alias("hits"),
+                        F.get("items", F.lit(0))["id"].alias("first_track_id"), (F.col("_place") - 1).alias("right_position"),
+                        F.get("items", F.col("_place") - 1)["id"].alias("right_track_id"))
+
+
+def playlist_updates(charted: DataFrame, responses: DataFrame) -> DataFrame:
+    """Tracks that enter ('add') or leave ('remove') each station's chart playlist, month by month.
+
+    ``charted`` holds the songs of every month's chart (see ``charts.charts_to_date``).
+    """
+    songs = charted.select("station", "month_number", search_key(F.col("artist"), F.col("title")).alias("search_key"))
+    found = latest_search_results(responses).select("search_key", F.get("items", F.lit(0))["uri"].alias("uri"))
+    listed = songs.join(found.filter("uri IS NOT NULL"), "search_key").select("station", "uri", "month_number").distinct()
+    months, month = Window.partitionBy("station", "uri").orderBy("month_number"), F.col("month_number")
+
+    def change(stays: F.Column, number: F.Column, action: str) -> F.Column:
+        return F.when(~F.coalesce(stays, F.lit(False)), F.struct(number.alias("_number"), F.lit(action).alias("action")))
+
+    listed = listed.withColumns({"_earlier": F.lag(month).over(months), "_later": F.lead(month).over(months)})
+    changes = listed.select("station", "uri", F.explode(F.array(
+        change(F.col("_earlier") == month - 1, month, "add"),
+        change(F.col("_later") == month + 1, month + 1, "remove"))).alias("_change"))
+    # What is still listed in the last month hasn't left.
+    number, last = F.col("_change._number"), charted.agg(F.max(month)).scalar()
+    label = F.date_format(F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1)), "yyyy-MM")
+    return changes.filter(number <= last).select("station", label.alias("month"), "uri", "_change.action")

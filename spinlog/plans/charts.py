@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import month_label, week_start
@@ -134,3 +134,25 @@ def weekly_chart(clean: DataFrame, k: int = 10) -> DataFrame:
         "station", "week", F.col("rank"), *SONG, "plays",
         F.when(week_before, F.lag("rank").over(history)).alias("previous_rank"),
         F.min("rank").over(so_far).alias("peak_rank"), F.count(F.lit(1)).over(so_far).alias("weeks_charted"))
+
+
+def month_number(day: str) -> Column:
+    """Months since year 0, so that neighbouring months differ by one."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def charts_to_date(clean: DataFrame, k: int = 200) -> DataFrame:
+    """For every month up to the log's last, each station's top k songs by all plays until its end.
+
+    Columns: station, month_number, artist, title. A song that isn't played in a month
+    can only fall, so it is in that month's chart only if it was among the best k when it was
+    last played. Just those songs are carried into the months that follow.
+    """
+    monthly = clean.groupBy("station", *SONG, month_number("day").alias("month_number")).agg(F.count(F.lit(1)).alias("_n"))
+    history = Window.partitionBy("station", *SONG).orderBy("month_number")
+    standing = monthly.select("station", *SONG, "month_number", F.sum("_n").over(history).alias("plays"),
+                              F.lead("month_number").over(history).alias("_next"))
+    best = top_k(standing, ["station", "month_number"], _song_order(), k).drop("rank")
+    until = F.coalesce(F.col("_next") - 1, clean.agg(F.max(month_number("day"))).scalar())
+    carried = best.select("station", *SONG, "plays", F.explode(F.sequence("month_number", until)).alias("month_number"))
+    return top_k(carried, ["station", "month_number"], _song_order(), k).select("station", "month_number", *SONG)

@@ -8,10 +8,11 @@ those few sets are expanded into station pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.functions.rounding import round_ratio
+from spinlog.operators.topk import top_k
 
 LC_SONG = ["artist_lc", "title_lc"]
 
@@ -78,3 +79,27 @@ def artist_reach(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.lower("title")).alias("songs"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+
+def song_suggestions(clean: DataFrame, k: int = 10) -> DataFrame:
+    """Each station's ``k`` best songs among those that it has never aired.
+
+    Every other station votes with its plays of a song, weighted by the percentage of its
+    catalogue that the station airs too. Songs are placed by name once. The votes are then
+    added up where the song lies, without moving a row per song and pair of stations.
+    """
+    overlap = station_overlap(clean)
+    own = clean.select("station").distinct().select(F.col("station").alias("_to"), "station", F.lit(None).alias("_weight"))
+    weights = (overlap.select(F.col("station_a").alias("_to"), F.col("station_b").alias("station"), F.col("pct_b").alias("_weight"))
+               .unionByName(overlap.select(F.col("station_b").alias("_to"), F.col("station_a").alias("station"),
+                                           F.col("pct_a").alias("_weight")))
+               .filter("_weight > 0").unionByName(own))
+    plays = (clean.groupBy("station", F.lower("artist").alias("artist_lc"), F.lower("title").alias("title_lc"))
+             .agg(F.count(F.lit(1)).alias("_plays")))
+    heard = plays.withColumn("stations", F.count(F.lit(1)).over(Window.partitionBy(*LC_SONG)))
+    votes = heard.join(weights, "station").groupBy("_to", *LC_SONG).agg(
+        F.sum(F.col("_weight") * F.col("_plays")).alias("score"), F.max("stations").alias("stations"),
+        F.bool_or(F.col("_weight").isNull()).alias("_aired"))
+    best = top_k(votes.filter(~F.col("_aired")).withColumnRenamed("_to", "station"),
+                 ["station"], [F.col("score").desc(), *LC_SONG], k)
+    return best.select("station", "rank", *LC_SONG, "score", "stations")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlog.jobs import classify
+from spinlog.plans import models
 
 
 def _majority(df):
@@ -59,3 +60,13 @@ def test_learning_curve_rows(spark, sf001):
         [r.train_fraction for r in rows] == [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
     assert all(r.train_rows + r.test_rows == total for r in rows)
     assert all(0.5 < r.accuracy <= 1.0 for r in rows)
+
+
+def test_shuffled_features_cost_f1_only_where_the_model_needs_them(spark):
+    rows = [(i, float(i % 4 == 0), [float(i % 4 == 0), 7.0, float(i % 3)]) for i in range(400)]
+    test = spark.createDataFrame(rows, "line_id long, label double, features array<double>")
+    forest = models.random_forest(trees=5, depth=3, bins=8).setFeatureSubsetStrategy("all")
+    model = forest.fit(models.as_ml_frame(test, 3, [0]))
+    got = {r.feature: r for r in models.feature_importance(model, test, size=3).collect()}
+    assert sorted(got) == [0, 1, 2] and {r.f1 for r in got.values()} == {1.0}
+    assert got[0].loss > 0.5 and got[1].loss == 0 and got[2].loss == 0
