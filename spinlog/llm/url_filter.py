@@ -110,11 +110,11 @@ def address(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, parts, 1), _UPPER, _LOWER), F.regexp_extract(url, parts, 2)
 
 
-def rule_keys(host: Column, path: Column, path_lengths: Sequence[int]) -> Column:
-    """Every rule that could fit the address, the longest first."""
+def rule_keys(host: Column, path: Column, path_lengths: Sequence[int], most_labels: int) -> Column:
+    """Every rule of at most ``most_labels`` host labels that could fit the address, the longest first."""
     labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    domains = F.transform(F.sequence(F.lit(1), F.least(F.lit(most_labels), F.size(labels))),
+                          lambda n: F.array_join(F.slice(labels, -n, n), "."))
     starts = F.filter(F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]),
                       lambda x: x.isNotNull())
     keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda s: F.concat(d, s))))
@@ -134,7 +134,8 @@ def judge(pages: DataFrame, allow: Sequence[str] = ALLOW, block: Sequence[str] =
     lengths = sorted({len(r) - r.index("/") for r in (*allow, *block)})
     host, path = address(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
-    rules = rule_keys(F.col("host"), F.col("path"), lengths)
+    most_labels = max((r[: r.index("/")].count(".") + 1 for r in (*allow, *block)), default=1)
+    rules = rule_keys(F.col("host"), F.col("path"), lengths, most_labels)
     parts = F.transform(F.split("host", r"[.-]"), lambda w: F.concat(F.lit("word "), w))
     rows = rows.withColumn("_rules", rules).withColumn(
         "_keys", F.transform(F.concat("_rules", parts), lambda k: F.xxhash64(k)))
