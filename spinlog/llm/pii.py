@@ -10,6 +10,7 @@ the lowest that keeps the wanted precision on rows the trees have not seen.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from spinlog.llm import boosting, corpus
 KINDS = ("email", "ip", "card", "phone")
 #: Documents that the trees learn from, and the precision wanted of what they add.
 SAMPLE, PRECISION = 20_000, 0.98
+#: Spans of one text that are judged in one go, so that a long text needs little memory.
+JUDGED_AT_ONCE = 8_192
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -91,9 +94,11 @@ def proposals(text: str, found: list[tuple[Span, bool]]) -> Iterator[Span]:
             groups = [m.span() for m in _GROUP.finditer(text, span.start, span.end)]
             for i in range(len(groups)):
                 size = 0
-                for start, end in groups[i : i + 5]:
+                for start, end in itertools.islice(groups, i, i + 19):
                     size += end - start
-                    if 12 <= size <= 19 and (groups[i][0], end) != span[1:]:
+                    if size > 19:
+                        break
+                    if size >= 12 and (groups[i][0], end) != span[1:]:
                         yield Span(2, groups[i][0], end)
     if "at)" in text or "at]" in text:
         yield from (Span(0, *m.span()) for m in _SPELLED.finditer(text))
@@ -156,14 +161,20 @@ class Model(NamedTuple):
         """The plain spans, and all spans; both by start, then kind."""
         found = list(matches(text))
         base = sorted((s for s, passed in found if passed), key=lambda s: (s.start, s.kind))
-        more = [s for s in proposals(text, found) if not any(s.start < b.end and b.start < s.end for b in base)]
-        if more:
-            p = self.trees.probability(np.array([features(text, s) for s in more]))
-            taken: list[Span] = []
-            for i in np.argsort(-p, kind="stable"):
-                span = more[i]
-                if p[i] >= self.thresholds[span.kind] and not any(span.start < t.end and t.start < span.end for t in taken):
-                    taken.append(span)
+        used = bytearray(len(text))
+        for span in base:
+            used[span.start : span.end] = bytes([1]) * (span.end - span.start)
+        likely: list[tuple[float, Span]] = []
+        free = (s for s in proposals(text, found) if used.find(1, s.start, s.end) < 0)
+        for some in itertools.batched(free, JUDGED_AT_ONCE):
+            p = self.trees.probability(np.array([features(text, s) for s in some]))
+            likely += [(x, s) for x, s in zip(p.tolist(), some, strict=True) if x >= self.thresholds[s.kind]]
+        taken = []
+        for _, span in sorted(likely, key=lambda x: -x[0]):
+            if used.find(1, span.start, span.end) < 0:
+                taken.append(span)
+                used[span.start : span.end] = bytes([1]) * (span.end - span.start)
+        if taken:
             return base, sorted(base + taken, key=lambda s: (s.start, s.kind))
         return base, base
 

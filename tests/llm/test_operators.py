@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -127,6 +128,16 @@ def test_addresses_follow_the_longest_rule(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+def test_long_hosts_are_judged_in_linear_time(spark):
+    host = "a." * 500_000
+    pages = spark.createDataFrame([(1, f"http://{host}example.net/en/x"), (2, f"http://{host}net"), (3, f"http://{host}casino.org")],
+                                  "page_id long, url string")
+    started = time.monotonic()
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge(pages).select("page_id", "rule", "verdict").collect()}
+    assert got == {1: ("example.net/en/", "allow"), 2: (None, "allow"), 3: (None, "block")}
+    assert time.monotonic() - started < 60
+
+
 def test_cascade_is_exact_for_its_universe():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     first = url_filter.encode(keys[:500], 0.05, 0)
@@ -183,6 +194,19 @@ def test_personal_data(spark):
     assert docs.select(pii.redacted(model, docs["text"])).first()[0] == "to [EMAIL] now"
 
 
+def test_personal_data_in_long_texts_and_split_numbers(spark):
+    card = "4539578763621486"
+    model = pii.fit(documents(spark, [(i, f"n {i} {card} or {card[:-1]}{i % 10} and {card} {card}") for i in range(300)]))
+    row = " ".join([card[:2], card[2:5], card[5:7], card[7:10], card[10:12], card[12:14], card[14:], card])
+    assert not [s for s, passed in pii.matches(row) if passed and s.kind == 2]
+    assert pii.Span(2, 0, len(card) + 6) in set(pii.proposals(row, list(pii.matches(row))))
+    part = f"a@b.example 10.0.0.1 {card} {card}; "
+    started = time.monotonic()
+    base, spans = model.find(part * (2_000_000 // len(part)))
+    assert len(base) == 2 * (2_000_000 // len(part)) and len(spans) == 2 * len(base)
+    assert time.monotonic() - started < 60
+
+
 def test_personal_data_in_looser_spellings(spark):
     rnd = random.Random(2)
     learnt = [f"{prose(i, 5)} u{i}.x@mail{i % 9}.example.com {prose(i, 3)} +1 ({rnd.randrange(200, 999)}) 555-{rnd.randrange(1000, 9999)} and "
