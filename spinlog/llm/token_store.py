@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -130,29 +131,52 @@ class Encoder(dict):
     a row together, so nothing is cut there.
     """
 
-    MOST = 1_000_000
+    #: Words remembered at most, and new ones encoded in a row.
+    MOST, ROW = 1_000_000, 100
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Byte-level vocabularies write a space as "Ġ".
+        pieces = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(pieces.values()) + 1, bool)
+        self.spaced[[i for piece, i in pieces.items() if piece.startswith("Ġ")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.new: list[str] = []
-        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.starts, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def __missing__(self, word: str) -> int:
         self.new.append(word)
         self[word] = code = len(self)
         return code
 
+    def _tokenized(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(found)), np.uint32), np.array([len(x) for x in found], np.int64)
+
+    def _in_rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words with one space each, in front: a row of them costs less than each alone.
+
+        As many ids start with a space as there are words, so each such id begins a word.
+        """
+        ids, _ = self._tokenized(["".join(row) for row in batched(words, self.ROW)])
+        begins = np.flatnonzero(self.spaced[ids])
+        return (ids, np.diff(begins, append=len(ids))) if len(begins) == len(words) else self._tokenized(words)
+
     def _learn(self) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)]
-        ends = self.starts[-1] + np.cumsum([len(x) for x in encoded], dtype=np.int64)
-        self.ids = np.concatenate([self.ids, *map(np.array, [[i for x in encoded for i in x]])]).astype(np.uint32)
-        self.starts = np.concatenate([self.starts, ends])
+        single = np.array([w[:1] == " " and w.count(" ") == 1 and not w[-1].isspace() for w in self.new], bool)
+        row_ids, row_sizes = self._in_rows(list(compress(self.new, single)))
+        other_ids, other_sizes = self._tokenized(list(compress(self.new, ~single)))
+        sizes = np.concatenate([row_sizes, other_sizes])
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        place = np.argsort(np.concatenate([np.flatnonzero(single), np.flatnonzero(~single)]))
+        self.ids = np.concatenate([self.ids, row_ids, other_ids])
+        self.starts, self.sizes = np.concatenate([self.starts, starts[place]]), np.concatenate([self.sizes, sizes[place]])
         self.new = []
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -165,7 +189,7 @@ class Encoder(dict):
             self._learn()
         out = []
         for code in codes:
-            lengths = self.starts[code + 1] - self.starts[code]
+            lengths = self.sizes[code]
             ends = np.cumsum(lengths)
             shift = np.repeat(self.starts[code] - ends + lengths, lengths)
             out.append(self.ids[np.arange(len(shift)) + shift])
