@@ -29,7 +29,7 @@ KEYS, BITS = 26, 2048
 #: Leaders of a block in each turn of comparing texts with leaders.
 LEADERS = (1, 8)
 #: Texts in a leaf of the tree, and children of an inner node.
-LEAF, FANOUT = 64, 8
+LEAF, FANOUT = 256, 8
 
 #: Odd factors: shingle hashes are well mixed, so each product puts them in another order.
 _FACTORS = mix(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -186,9 +186,11 @@ def search(members: DataFrame) -> DataFrame:
     """Pairs of texts of a block that may be linked, by dual traversal of its signature tree."""
     tree = corpus.kept(leaves(members))
     data = ["set_id", "root", "n", "bits"]
-    large = tree.groupBy("key").count().where("count > 1").select("key")
+    # Few blocks have several leaves; once these are known, the other leaves need no shuffle.
+    large = corpus.sent_if_small(corpus.kept(tree.groupBy("key").count().where("count > 1").select("key")))
     alone = tree.join(large, "key", "left_anti").select(*data, *(F.col(c).alias(f"o_{c}") for c in data))
-    pairs = (tree.select("key", "leaf", "low", "high", "any").join(large, "key", "left_semi")
+    tree = tree.join(large, "key", "left_semi")
+    pairs = (tree.select("key", "leaf", "low", "high", "any")
              .groupBy("key").applyInPandas(traverse, "key long, leaf long, other long"))
     other = tree.select("key", F.col("leaf").alias("other"), *(F.col(c).alias(f"o_{c}") for c in data))
     opened = (pairs.join(tree.select("key", "leaf", *data), ["key", "leaf"]).join(other, ["key", "other"])
@@ -221,24 +223,25 @@ def verified(pairs: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFram
             .where(100 * F.col("shared") >= PERCENT * (F.col("m") + F.col("n") - F.col("shared"))).select("a", "b"))
 
 
-def led(members: DataFrame, light: DataFrame, leaders: int) -> DataFrame:
+def led(members: DataFrame, bitmaps: DataFrame, leaders: int) -> DataFrame:
     """Pairs of a text and a leader of its block that may be linked and aren't yet joined.
 
     The order that picks leaders is the same in all blocks, so blocks of one group
-    mostly agree on them.
+    mostly agree on them. Bitmaps are only looked up for texts of similar size.
     """
-    first = [F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("root").alias("other"))) for turn in range(leaders)]
+    first = [F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("other"))) for turn in range(leaders)]
     chosen = members.groupBy("key").agg(F.array(*first).alias("leaders")).select("key", F.explode(F.array_distinct("leaders")).alias("leader"))
-    return (members.join(chosen.select("key", "leader.b", "leader.other"), "key").where("root != other")
-            .select(F.col("set_id").alias("a"), "b").distinct()
-            .join(light.toDF("a", "n_a", "bits_a"), "a").join(light.toDF("b", "n_b", "bits_b"), "b")
+    return (members.join(chosen.select("key", "leader.b", "leader.n_b", "leader.other"), "key").where("root != other")
+            .where(100 * F.least("n", "n_b") >= PERCENT * F.greatest("n", "n_b"))
+            .select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), "b", "n_b").distinct()
+            .join(bitmaps.toDF("a", "bits_a"), "a").join(bitmaps.toDF("b", "bits_b"), "b")
             .where(_could_link("n_a", "bits_a", "n_b", "bits_b")).select("a", "b"))
 
 
 def apart(members: DataFrame, joined: DataFrame) -> DataFrame:
     """The members of blocks that still hold several groups, with their new roots."""
     rooted = members.drop("root").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "key", "set_id", F.coalesce("root", "set_id").alias("root"))
+        "key", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
     several = rooted.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("key")
     return rooted.join(several, "key", "left_semi")
 
@@ -255,16 +258,16 @@ def groups(docs: DataFrame) -> DataFrame:
         F.any_value("n_shingles").alias("n"), F.any_value("keys").alias("keys"), F.any_value("bits").alias("bits"),
         F.min("doc_id").alias("least"))
     sets = corpus.kept(sets)
-    light = sets.select("set_id", "n", "bits")
-    keys = sets.select("set_id", F.explode("keys").alias("key"))
+    bitmaps = sets.select("set_id", "bits")
+    keys = sets.select("set_id", "n", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
     members = corpus.kept(keys.join(shared, "key").withColumn("root", F.col("set_id")))
     joined = None
     for leaders in LEADERS:
-        found = verified(led(members, light, leaders), sketched, docs)
+        found = verified(led(members, bitmaps, leaders), sketched, docs)
         joined = components(found if joined is None else joined.toDF("a", "b").union(found))
         members = corpus.kept(apart(members, joined))
-    joined = components(joined.toDF("a", "b").union(verified(search(members.join(light, "set_id")), sketched, docs)))
+    joined = components(joined.toDF("a", "b").union(verified(search(members.join(bitmaps, "set_id")), sketched, docs)))
 
     roots = sets.select("set_id", "least").join(joined, F.col("set_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("root", "set_id").alias("root"), "least")
