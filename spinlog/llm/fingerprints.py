@@ -66,24 +66,25 @@ def likeness(a: Column, b: Column) -> Column:
     return F.aggregate(known, F.lit(0.0), lambda s, x: s + x) / F.size(known)
 
 
-def _ranges(docs: DataFrame, key: str) -> tuple[Column, int]:
-    """A column that numbers ranges of ``key`` in ascending order, and how many there may be."""
-    shares = [i / EDGES for i in range(1, EDGES)]
-    row = docs.agg(F.count("*"), F.min(key), F.max(key), F.percentile_approx(key, shares, 10_000)).first()
-    if not row[0]:
-        return F.lit(0), 1
-    edges = sorted({row[1], *row[3]})
-    parts = max(1, min(RANGES, row[0] // RANGE_ROWS) // len(edges))
-
-    def number(lo: int, hi: int) -> Column:
-        if hi - lo == 1:
-            width = max(1.0, float((edges[hi] if hi < len(edges) else row[2] + 1) - edges[lo]))
-            inside = F.floor((F.col(key).cast("double") - float(edges[lo])) / width * parts)
-            return F.lit(lo * parts) + F.greatest(F.lit(0), F.least(F.lit(parts - 1), inside))
-        middle = (lo + hi) // 2
-        return F.when(F.col(key) < edges[middle], number(lo, middle)).otherwise(number(middle, hi))
-
-    return number(0, len(edges)), parts * len(edges)
+def in_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """Adds ``_range``, which numbers ranges of ``key`` in ascending order.
+
+    Ranges are cut by row count, however unevenly keys are spread: first EDGES for the
+    whole table, then each of these again. Equal keys share a range.
+    """
+    def cuts(n: int) -> Column:
+        return F.percentile_approx(key, [i / n for i in range(n)], 10_000)
+
+    def place(edges: Column) -> Column:
+        return F.size(F.filter(edges, lambda edge: edge <= F.col(key)))
+
+    total, edges = rows.agg(F.count("*"), cuts(EDGES)).first()
+    parts = max(1, min(RANGES, total // RANGE_ROWS) // EDGES)
+    outer = rows.withColumn("_outer", place(F.array(*map(F.lit, sorted(set(edges or [0]))))))
+    # At most EDGES + 1 rows of RANGES / EDGES numbers.
+    inner = F.broadcast(corpus.kept(outer.groupBy("_outer").agg(cuts(parts).alias("_cuts"))))
+    return (outer.join(inner, "_outer").withColumn("_range", (F.col("_outer") * (parts + 1) + place(F.col("_cuts"))).cast("long"))
+            .drop("_outer", "_cuts"))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -94,9 +95,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce("doc_id", F.lit(-(1 << 62))).alias("_id"))
-    number, _ = _ranges(rows, "_id")
-    rows = rows.withColumn("_range", number.cast("long"))
-    # One row per range: far fewer than documents, and never more than RANGES.
+    rows = in_ranges(rows, "_id")
+    # One row per range: far fewer than documents, and about RANGES at most.
     firsts = sorted((r["_range"], r["_id"]) for r in rows.groupBy("_range").agg(F.min("_id").alias("_id")).collect())
     lent = docs.sparkSession.createDataFrame(
         [(own, first, firsts[i - 1][0], i == 0) for i, (own, first) in enumerate(firsts)],
@@ -112,7 +112,8 @@ def compare_neighbours(docs: DataFrame, band: tuple[float, float] = BAND) -> Dat
     """Fingerprints of every text and of its edited form, and how alike they are.
 
     In the edited form the last half of the characters gives way to the first as many
-    of the next document (by doc_id; after the last comes the first).
+    of the next document (by doc_id; after the last comes the first). A null text counts
+    as empty; an empty text is known by its own hash.
     """
     words = lexicon(docs, band)
     in_order = Window.partitionBy("_range").orderBy("_order")
