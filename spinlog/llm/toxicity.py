@@ -2,13 +2,14 @@
 
 A word's score is the logarithm of how much likelier it, or a stem it begins with, is
 in toxic than in clean texts, shrunk by a Dirichlet prior. One scan over the running sum of a text's
-scores finds every run that scores above its surroundings. Under clean text the
-best such run of ``n`` words follows an extreme-value law with
+scores finds every maximal run: no part of it scores more, and no longer run around
+it does without holding a part that scores more. Under clean text the best such run of ``n`` words follows an extreme-value law with
 ``P(S >= s) = 1 - exp(-K n exp(-s))``, so long texts need higher scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,29 @@ STEMS = (4, 5, 6, 7, 8, 9)
 _EULER = 0.5772156649
 
 
+def maximal_runs(scores: np.ndarray) -> list[tuple[int, int, float]]:
+    """Start, end and sum of all maximal-scoring runs, from left to right, in linear time.
+
+    These are the run with the highest sum, then those of the parts left and right of it.
+    """
+    at = np.flatnonzero(scores > 0)
+    after = np.cumsum(scores)[at]
+    # Start, end, running sum before and after, and the last earlier run that begins at a lower sum.
+    runs: list[tuple[int, int, float, float, int]] = []
+    for start, low, high in zip(at.tolist(), (after - scores[at]).tolist(), after.tolist(), strict=True):
+        end = start + 1
+        while True:
+            lower = len(runs) - 1
+            while lower >= 0 and runs[lower][2] >= low:
+                lower = runs[lower][4]
+            if lower < 0 or runs[lower][3] >= high:
+                break
+            start, _, low, _, _ = runs[lower]
+            del runs[lower:]
+        runs.append((start, end, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in runs]
+
+
 @dataclass
 class Model:
     """Word scores by hash, the score of all other words, ln K, and the calibration's two terms."""
@@ -55,17 +79,18 @@ class Model:
                 out[maybe[hit]] = np.maximum(out[maybe[hit]], self.weights[at[hit]])
         return np.where(np.isinf(out), self.other, out)
 
-    def passages(self, texts: pa.Array):
-        """For each block of texts: its first text, word counts, and (text, score) of each passage.
+    def stretches(self, texts: pa.Array):
+        """For each block of texts: the block, its word scores, and begin, text and height of each stretch.
 
-        A passage is a stretch where the running sum stands above its lowest value
-        so far; its score is the most by which it does.
+        In a stretch the running sum stands above its lowest value so far; its height
+        is the most by which it does. Every maximal run lies within one stretch, and
+        the best of them scores its height.
         """
         for block in words(texts, PUNCTUATION, STEMS):
             score = self.word_scores(np.concatenate([block.hashes[None], block.stems]))
             n = np.diff(block.bounds)
             text = np.repeat(np.arange(len(n)), n)
-            # The sum starts each text below anything before, so no passage spans two texts.
+            # The sum starts each text below anything before, so no stretch spans two texts.
             head = np.zeros(len(score), bool)
             head[block.bounds[:-1][n > 0]] = True
             total = np.cumsum(score - head * (np.abs(score).sum() + 1))
@@ -73,14 +98,28 @@ class Model:
             height = total - np.minimum.accumulate(np.minimum(total, base))
             above = height > 1e-6
             begins = np.flatnonzero(above & (head | ~np.concatenate([[False], above[:-1]])[: len(above)]))
-            yield block.first, n, text[begins], np.maximum.reduceat(height, begins) if len(begins) else np.empty(0)
+            yield block, score, begins, text[begins], np.maximum.reduceat(height, begins) if len(begins) else np.empty(0)
+
+    def passages(self, texts: pa.Array) -> Iterator[tuple[int, int, int, float, float]]:
+        """Text, first word, end, score and excess of every significant passage, in order.
+
+        The excess is how far the score lies above what a clean text of that length shows.
+        """
+        for block, score, begins, text, best in self.stretches(texts):
+            usual = self.log_k + np.log(np.maximum(np.diff(block.bounds), 1))[text]
+            ends = np.append(begins[1:], len(score))
+            # A stretch that isn't significant as a whole holds no significant run.
+            for k in np.flatnonzero(best > usual).tolist():
+                shift = int(begins[k] - block.bounds[text[k]])
+                for start, end, value in maximal_runs(score[begins[k] : ends[k]]):
+                    if value > usual[k]:
+                        yield int(block.first + text[k]), shift + start, shift + end, value, float(value - usual[k])
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Sum over a text's passages of how far each exceeds what a clean text of its length shows."""
+        """Sum of the excess of each text's significant passages."""
         out = np.zeros(len(texts))
-        for first, n, text, best in self.passages(texts):
-            excess = best - self.log_k - np.log(np.maximum(n, 1))[text]
-            np.add.at(out, first + text, np.maximum(excess, 0))
+        for text, *_, excess in self.passages(texts):
+            out[text] += excess
         return out
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -138,7 +177,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_CLASS) -> M
 
     About ``sample`` documents of each class are used, chosen by a hash of their id,
     and copies of a text count once. A document with several labels is toxic if one
-    says so; null labels are ignored. Without both classes every text scores alike.
+    says so; null labels are ignored. Without both classes every text scores the share of
+    toxic labels, smoothed so that it is 0.1, and no text toxic, if there are none.
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~corpus.held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -156,9 +196,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_CLASS) -> M
             texts = batch.column("text")
             top = np.zeros(len(texts))
             size = np.ones(len(texts))
-            for first, n, text, best in model.passages(texts):
-                np.maximum.at(top, first + text, best)
-                size[first : first + len(n)] = np.maximum(n, 1)
+            for block, _, _, text, best in model.stretches(texts):
+                np.maximum.at(top, block.first + text, best)
+                size[block.first : block.last] = np.maximum(np.diff(block.bounds), 1)
             yield pa.RecordBatch.from_arrays([pa.array(top - np.log(size))], ["excess"])
 
     clean = train.where("toxic = 0").select("text").mapInArrow(measure, "excess double").agg(F.avg("excess")).first()[0]
@@ -169,9 +209,29 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_CLASS) -> M
         weight = rows.toxic.map(lambda v: sizes[v] / max(1, (rows.toxic == v).sum())) if len(rows) < 1000 else \
             rows.toxic.map({v: n / max(1, int((rows.toxic == v).sum())) for v, n in sizes.items()})
         model.base, model.slope = calibrate(rows.x.to_numpy(), rows.toxic.to_numpy(float), weight.to_numpy(float))
+    else:
+        toxic = len(rows) if rows.toxic.eq(1).any() else 0
+        model.base, model.slope = float(np.log((toxic + 0.1) / (len(rows) - toxic + 0.9))), 0.0
     return model
 
 
+def find_passages(docs: DataFrame, model: Model) -> DataFrame:
+    """doc_id, start_word, end_word (exclusive), score and excess of every significant toxic passage.
+
+    Null and empty texts have none; repeated rows are reported as often as they occur.
+    """
+    names = ["start_word", "end_word", "score", "excess"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(zip(*model.passages(batch.column("text")), strict=True)) or [()] * 5
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(found[0], pa.int64())), *map(pa.array, found[1:], types)], ["doc_id", *names])
+
+    return docs.select("doc_id", "text").mapInArrow(find, "doc_id long, start_word long, end_word long, score double, excess double")
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, held_out, score and predicted for every row. A null text counts as empty."""
     toxic = F.arrow_udf(lambda t: pa.array(model.score(t)), "double")

@@ -300,3 +300,39 @@ def test_columns_of_any_name_survive(spark):
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id, r._text, r.text_id) for r in kept.collect()) == [(1, "own", "too"), (3, "own", "too")]
+
+
+def test_every_maximal_run_is_found():
+    def brute(scores, at=0):
+        runs = [(sum(scores[i:j]), i, j) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)]
+        best, i, j = max(runs, default=(0, 0, 0))
+        return [] if best <= 0 else brute(scores[:i], at) + [(at + i, at + j, round(best, 9))] + brute(scores[j:], at + j)
+
+    assert toxicity.maximal_runs(np.array([10.0, -9, 5, -9])) == [(0, 1, 10), (2, 3, 5)]
+    rnd = np.random.default_rng(3)
+    for n in range(60):
+        scores = rnd.normal(-0.2, 1, n % 30)
+        assert [(i, j, round(v, 9)) for i, j, v in toxicity.maximal_runs(scores)] == brute(scores.tolist())
+
+
+def test_toxic_passages_and_odd_rows(spark, odd):
+    """The toxic words are made up: 'vex' and 'grub'. Passages this far apart aren't one run."""
+    bad = "vex grub " * 4
+    learnt = [(i, prose(i, 40) + (" " + bad if i % 3 == 0 else "")) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in learnt] + [(1, None), (3, 1)], "doc_id long, toxic int")
+    model = toxicity.fit(documents(spark, learnt), labels)
+    texts = documents(spark, [*odd, (50, f"{prose(900, 30)} {bad}{prose(901, 5000)} {bad}{prose(902, 30)}"), (51, None)])
+    found = toxicity.find_passages(texts, model).collect()
+    assert [(r.doc_id, r.start_word, r.end_word) for r in found] == [(50, 30, 38), (50, 5038, 5046)]
+    scored = toxicity.score(texts, model).collect()
+    assert len(scored) == len(odd) + 2 and {r.doc_id for r in scored if r.predicted} == {50}
+    assert toxicity.score(documents(spark, []), model).count() == 0
+    unknown = toxicity.fit(documents(spark, learnt), labels.limit(0))
+    assert {(round(r.score, 6), r.predicted) for r in toxicity.score(texts, unknown).collect()} == {(0.1, 0)}
+
+
+def test_ranges_of_clustered_ids_are_even(spark):
+    ids = spark.range(600_000).selectExpr("if(id % 2 = 0, id, id + 1000000000000) as key")
+    sizes = [r["count"] for r in fingerprints.in_ranges(ids, "key").groupBy("_range").count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 2 * fingerprints.RANGE_ROWS * 1.5
+    assert fingerprints.in_ranges(ids.limit(0), "key").count() == 0
