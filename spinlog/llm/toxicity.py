@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from spinlog.llm import corpus
-from spinlog.llm.word_hashes import PUNCTUATION, words
+from spinlog.llm.word_hashes import PUNCTUATION, Words, words
 
 #: The model is learnt from about this many labelled documents of each class.
 SAMPLE_PER_CLASS = 15_000
@@ -79,41 +79,45 @@ class Model:
                 out[maybe[hit]] = np.maximum(out[maybe[hit]], self.weights[at[hit]])
         return np.where(np.isinf(out), self.other, out)
 
-    def stretches(self, texts: pa.Array):
-        """For each block of texts: the block, its word scores, and begin, text and height of each stretch.
+    def stretches(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block of texts: its first text, the texts' bounds, and what ``scan`` finds."""
+        for block in words(texts, PUNCTUATION, STEMS):
+            yield block.first, block.bounds, *self.scan(block)
+
+    def scan(self, block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All word scores, and begin, text and height of each stretch.
 
         In a stretch the running sum stands above its lowest value so far; its height
         is the most by which it does. Every maximal run lies within one stretch, and
         the best of them scores its height.
         """
-        for block in words(texts, PUNCTUATION, STEMS):
-            score = self.word_scores(np.concatenate([block.hashes[None], block.stems]))
-            n = np.diff(block.bounds)
-            text = np.repeat(np.arange(len(n)), n)
-            # The sum starts each text below anything before, so no stretch spans two texts.
-            head = np.zeros(len(score), bool)
-            head[block.bounds[:-1][n > 0]] = True
-            total = np.cumsum(score - head * (np.abs(score).sum() + 1))
-            base = np.where(head, total - score, np.inf)
-            height = total - np.minimum.accumulate(np.minimum(total, base))
-            above = height > 1e-6
-            begins = np.flatnonzero(above & (head | ~np.concatenate([[False], above[:-1]])[: len(above)]))
-            yield block, score, begins, text[begins], np.maximum.reduceat(height, begins) if len(begins) else np.empty(0)
+        score = self.word_scores(np.concatenate([block.hashes[None], block.stems]))
+        n = np.diff(block.bounds)
+        # The sum starts each text below anything before, so no stretch spans two texts.
+        head = np.zeros(len(score), bool)
+        head[block.bounds[:-1][n > 0]] = True
+        total = np.cumsum(score - head * (np.abs(score).sum() + 1))
+        base = np.where(head, total - score, np.inf)
+        height = total - np.minimum.accumulate(np.minimum(total, base))
+        above = height > 1e-6
+        begins = np.flatnonzero(above & (head | ~np.concatenate([[False], above[:-1]])[: len(above)]))
+        text = np.searchsorted(block.bounds, begins, side="right") - 1
+        return score, begins, text, np.maximum.reduceat(height, begins) if len(begins) else np.empty(0)
 
     def passages(self, texts: pa.Array) -> Iterator[tuple[int, int, int, float, float]]:
         """Text, first word, end, score and excess of every significant passage, in order.
 
         The excess is how far the score lies above what a clean text of that length shows.
         """
-        for block, score, begins, text, best in self.stretches(texts):
-            usual = self.log_k + np.log(np.maximum(np.diff(block.bounds), 1))[text]
+        for first, bounds, score, begins, text, best in self.stretches(texts):
+            usual = self.log_k + np.log(np.maximum(np.diff(bounds), 1))[text]
             ends = np.append(begins[1:], len(score))
             # A stretch that isn't significant as a whole holds no significant run.
             for k in np.flatnonzero(best > usual).tolist():
-                shift = int(begins[k] - block.bounds[text[k]])
+                shift = int(begins[k] - bounds[text[k]])
                 for start, end, value in maximal_runs(score[begins[k] : ends[k]]):
                     if value > usual[k]:
-                        yield int(block.first + text[k]), shift + start, shift + end, value, float(value - usual[k])
+                        yield int(first + text[k]), shift + start, shift + end, value, float(value - usual[k])
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Sum of the excess of each text's significant passages."""
@@ -196,9 +200,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_CLASS) -> M
             texts = batch.column("text")
             top = np.zeros(len(texts))
             size = np.ones(len(texts))
-            for block, _, _, text, best in model.stretches(texts):
-                np.maximum.at(top, block.first + text, best)
-                size[block.first : block.last] = np.maximum(np.diff(block.bounds), 1)
+            for first, bounds, _, _, text, best in model.stretches(texts):
+                np.maximum.at(top, first + text, best)
+                size[first : first + len(bounds) - 1] = np.maximum(np.diff(bounds), 1)
             yield pa.RecordBatch.from_arrays([pa.array(top - np.log(size))], ["excess"])
 
     clean = train.where("toxic = 0").select("text").mapInArrow(measure, "excess double").agg(F.avg("excess")).first()[0]
