@@ -8,7 +8,12 @@ those few sets are expanded into station pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.rounding import round_ratio
@@ -81,25 +86,67 @@ def artist_reach(clean: DataFrame) -> DataFrame:
         F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
+def _best_unheard(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that scores songs for all stations at once and keeps each station's ``k`` best unheard ones."""
+    def best(songs: pa.Table, weights: pa.Table) -> pa.Table:
+        stations = pa.array(sorted(set(weights["_to"].to_pylist())), pa.string())
+        n = len(stations)
+
+        def places(names: pa.ChunkedArray | pa.Array) -> np.ndarray:
+            return pc.fill_null(pc.index_in(names, stations), n).to_numpy(zero_copy_only=False)
+
+        weight = np.zeros((n, n))
+        weight[places(weights["station"]), places(weights["_to"])] = weights["_weight"].to_numpy()
+        # In the order of names, so that of equal scores the first is the lower one.
+        songs = songs.sort_by([(c, "ascending") for c in LC_SONG])
+        found, step = [], max(1, 2_000_000 // max(n, 1))
+        for start in range(0, songs.num_rows if n else 0, step):
+            part = songs.slice(start, step)
+            aired = part["_aired"].combine_chunks()
+            reach = pc.list_value_length(aired).to_numpy(zero_copy_only=False)
+            each = aired.flatten()
+            plays = np.zeros((part.num_rows, n + 1))
+            plays[np.repeat(np.arange(part.num_rows), reach), places(each.field("station"))] = each.field("plays").to_numpy()
+            plays = plays[:, :n]
+            score = np.where(plays > 0, 0, plays @ weight).T
+            least = np.partition(score, -min(k, part.num_rows), axis=1)[:, -min(k, part.num_rows), None]
+            to, song = np.nonzero((score > 0) & (score >= least))
+            order = np.lexsort((song, -score[to, song], to))
+            to, song = to[order], song[order]
+            kept = np.arange(len(to)) - np.searchsorted(to, to) < k
+            to, song = to[kept], song[kept]
+            found.append(pa.table({
+                "station": stations.take(pa.array(to)), **{c: part[c].take(pa.array(song)) for c in LC_SONG},
+                "score": score[to, song].astype("int64"), "stations": reach[song].astype("int64")}))
+        return pa.concat_tables(found) if found else _SUGGESTED.empty_table()
+
+    return best
+
+
+_SUGGESTED = pa.schema([("station", pa.string()), ("artist_lc", pa.string()), ("title_lc", pa.string()),
+                        ("score", pa.int64()), ("stations", pa.int64())])
+PLAYS_PER_PART = 1_000_000
+
+
 def song_suggestions(clean: DataFrame, k: int = 10) -> DataFrame:
     """Each station's ``k`` best songs among those that it has never aired.
 
     Every other station votes with its plays of a song, weighted by the percentage of its
-    catalogue that the station airs too. Songs are placed by name once. The votes are then
-    added up where the song lies, without moving a row per song and pair of stations.
+    catalogue that the station airs too. Songs are dealt into parts that grow in number
+    with the log. Each part multiplies its songs' plays by the table of weights and hands
+    on only its best songs, so no row per song and pair of stations is ever made.
     """
+    parts = clean.count() // PLAYS_PER_PART + 1
     overlap = station_overlap(clean)
-    own = clean.select("station").distinct().select(F.col("station").alias("_to"), "station", F.lit(None).alias("_weight"))
     weights = (overlap.select(F.col("station_a").alias("_to"), F.col("station_b").alias("station"), F.col("pct_b").alias("_weight"))
                .unionByName(overlap.select(F.col("station_b").alias("_to"), F.col("station_a").alias("station"),
-                                           F.col("pct_a").alias("_weight")))
-               .filter("_weight > 0").unionByName(own))
+                                           F.col("pct_a").alias("_weight"))))
     plays = (clean.groupBy("station", F.lower("artist").alias("artist_lc"), F.lower("title").alias("title_lc"))
-             .agg(F.count(F.lit(1)).alias("_plays")))
-    heard = plays.withColumn("stations", F.count(F.lit(1)).over(Window.partitionBy(*LC_SONG)))
-    votes = heard.join(weights, "station").groupBy("_to", *LC_SONG).agg(
-        F.sum(F.col("_weight") * F.col("_plays")).alias("score"), F.max("stations").alias("stations"),
-        F.bool_or(F.col("_weight").isNull()).alias("_aired"))
-    best = top_k(votes.filter(~F.col("_aired")).withColumnRenamed("_to", "station"),
-                 ["station"], [F.col("score").desc(), *LC_SONG], k)
+             .agg(F.count(F.lit(1)).alias("plays")))
+    songs = (plays.groupBy(*LC_SONG).agg(F.collect_list(F.struct("station", "plays")).alias("_aired"))
+             .withColumn("_part", F.pmod(F.xxhash64(*LC_SONG), F.lit(parts))))
+    everywhere = weights.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    votes = songs.groupBy("_part").cogroup(everywhere.groupBy("_part")).applyInArrow(
+        _best_unheard(k), "station string, artist_lc string, title_lc string, score bigint, stations bigint")
+    best = top_k(votes, ["station"], [F.col("score").desc(), *LC_SONG], k)
     return best.select("station", "rank", *LC_SONG, "score", "stations")

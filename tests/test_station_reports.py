@@ -40,6 +40,20 @@ def test_suggestions_ignore_case_and_weigh_by_overlap(spark):
     assert got == [("A", 1, "y", "two", 100, 1)]
 
 
+def test_suggestions_make_no_row_per_song_and_pair_of_stations(spark, monkeypatch):
+    """Forty stations share one song and air a hundred of their own each; equal scores go by name."""
+    monkeypatch.setattr(overlap, "PLAYS_PER_PART", 1000)
+    start = epoch("2016-01-01 00:00")
+    plays = [(f"S{s:02d}", start + i, i, "a" if i else "all", f"{s:02d}-{i:03d}" if i else "all") for s in range(40) for i in range(101)]
+    found = overlap.song_suggestions(cleaning.clean_plays(airplays(spark, plays)), k=2)
+    above, _ = found._jdf.queryExecution().optimizedPlan().toString().split("FlatMapCoGroupsInArrow")
+    assert "Join" not in above
+    got = {(r.station, r["rank"]): (r.title_lc, r.score, r.stations) for r in found.collect()}
+    assert len(got) == 80
+    assert (got["S00", 1], got["S00", 2]) == (("01-001", 1, 1), ("01-002", 1, 1))
+    assert (got["S07", 1], got["S07", 2]) == (("00-001", 1, 1), ("00-002", 1, 1))
+
+
 def test_playlist_loses_and_regains_a_track(spark):
     plays = [("S", f"2016-01-01 00:0{i}", "a", "old") for i in range(2)]
     plays += [("S", f"2016-03-01 00:0{i}", "b", "new") for i in range(3)]
