@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spinlog.functions.calendar import hour_start, month_label, utc_day
 from spinlog.operators.stages import is_committed, stage
-from spinlog.operators.upsert import hash_bucket, upsert
+from spinlog.operators.upsert import hash_bucket, recover, upsert
 from spinlog.plans.novelty import first_plays
 from spinlog.sources.tables import AIRPLAYS, NOTES_LINES
 from spinlog.streaming.slots import (clean_from_slots, merge_into_slots, read_slots, slot_rows)
@@ -52,27 +52,36 @@ def maintain_clean_plays(spark: SparkSession, data_dir: str, root: str) -> DataF
 def maintain_hourly_station_plays(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     """Rows and distinct seconds per (station, UTC hour), revised as late rows arrive.
 
-    Distinct seconds are an exact bitmap of the second within the hour (at most
-    3,600 bits per hour), kept in streaming state; each micro-batch emits the
-    revised hours, which replace the stored ones.
+    The table itself holds what later rows need: each hour's row count and the seconds
+    heard in it, at most 3,600. A micro-batch adds to the hours that it touches. These
+    note the batch, so one that is redone after a stop isn't added twice.
     """
     table = f"{root}/hourly"
-    rows = table_stream(spark, data_dir, "airplays", AIRPLAYS)
-    second = F.pmod(F.col("epoch_s").cast("long"), F.lit(3600)) + 1
-    hourly = (rows.groupBy("station", hour_start("epoch_s").alias("hour_start"))
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(second)))
-                   .alias("distinct_seconds")))
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        updates = (batch.withColumn("month", month_label(utc_day(F.unix_timestamp("hour_start"))))
-                   .withColumn("_batch", F.lit(batch_id).cast("long")))
-        upsert(spark, table, updates, ["station", "hour_start"], ["_batch"],
-               ["station", "month"], prefer="highest")
-
-    run_until_caught_up(hourly, f"{root}/_checkpoint", replace, "update")
-    stored = "station string, hour_start timestamp, rows bigint, distinct_seconds bigint"
-    return spark.read.schema(f"{stored}, month string").parquet(table).select("station", "hour_start", "rows", "distinct_seconds")
+    stored = "station string, hour_start timestamp, rows bigint, seconds array<smallint>, _batch bigint, month string"
+    hour = ["station", "hour_start", "month"]
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*hour).agg(
+            F.sum("rows").alias("rows"), F.array_distinct(F.flatten(F.collect_list("seconds"))).alias("seconds"),
+            F.max("_batch").alias("_batch"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(spark, table):
+            recover(spark, table)
+            last = spark.read.schema(stored).parquet(table).agg(F.max("_batch")).first()[0]
+            if last is not None and last >= batch_id:
+                return
+        second = F.pmod(F.col("epoch_s").cast("long"), F.lit(3600)).cast("smallint")
+        heard = (batch.groupBy("station", hour_start("epoch_s").alias("hour_start"), second.alias("_second"))
+                 .agg(F.count(F.lit(1)).alias("rows")))
+        updates = heard.select(
+            "station", "hour_start", "rows", F.array("_second").alias("seconds"), F.lit(batch_id).cast("long").alias("_batch"),
+            month_label(utc_day(F.unix_timestamp("hour_start"))).alias("month"))
+        upsert(spark, table, updates, ["station", "hour_start"], [], ["station", "month"], merge=added_up)
+
+    run_until_caught_up(table_stream(spark, data_dir, "airplays", AIRPLAYS), f"{root}/_checkpoint", add)
+    return spark.read.schema(stored).parquet(table).select(
+        "station", "hour_start", "rows", F.size("seconds").cast("long").alias("distinct_seconds"))
 
 
 def maintain_first_airings(spark: SparkSession, data_dir: str, root: str,

@@ -61,3 +61,20 @@ def test_streams_reach_the_batch_answers(spark, sf0001):
     hourly = streams.streaming_hourly_station_plays(spark, sf0001)
     raw = playlog.airplays(spark, sf0001)
     assert hourly.agg(F.sum("rows")).first()[0] == raw.count()
+
+
+def test_hourly_counts_add_a_redone_batch_once_and_keep_no_stream_state(spark, sf0001, monkeypatch, tmp_path):
+    def stop_after(*args, **kwargs):
+        upsert(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    raw, root, upsert = playlog.airplays(spark, sf0001), f"{tmp_path}/table", plays.upsert
+    for part in raw.randomSplit([1.0, 1.0], seed=3):
+        part.write.mode("append").parquet(f"{tmp_path}/airplays.parquet")
+        with monkeypatch.context() as stopped, pytest.raises(Exception, match="stopped"):
+            stopped.setattr(plays, "upsert", stop_after)
+            plays.maintain_hourly_station_plays(spark, str(tmp_path), root)
+        got = plays.maintain_hourly_station_plays(spark, str(tmp_path), root)
+    hour = F.timestamp_seconds(F.floor(F.col("epoch_s") / 3600) * 3600).alias("hour_start")
+    assert sorted(got.collect()) == sorted(raw.groupBy("station", hour).agg(F.count("*"), F.count_distinct("epoch_s")).collect())
+    assert not (tmp_path / "table/_checkpoint/state").exists()
