@@ -36,10 +36,19 @@ def merge_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     raise ValueError(f"prefer must be 'lowest' or 'highest', not {prefer!r}")
 
 
+def _place(partition_by: Sequence[str], keys: Sequence[str]) -> list[str]:
+    """The columns by which the table is laid out: its partitions, then the keys within them."""
+    return [*partition_by, *(k for k in keys if k not in partition_by)]
+
+
 def _laid_out(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """One file for a small partition and several for a large one, each sorted by key to let readers skip rows."""
-    order = [*partition_by, *(k for k in keys if k not in partition_by)]
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*order)
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*_place(partition_by, keys))
+
+
+def merge_in_place(rows: DataFrame, place: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``choose`` applied to rows that were moved once, to where the layout ``place`` puts them."""
+    return choose(rows.repartitionByRange(*place)).sortWithinPartitions(*place)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
@@ -47,13 +56,16 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
            merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Merge ``updates`` into the table at ``path``: per key the preferred row wins.
 
-    ``updates`` must carry the table's columns, including ``partition_by``.
-    ``merge`` may replace the default keep-one-row-per-key rule.
+    ``updates`` must carry the table's columns, including ``partition_by``, which the
+    keys must determine. ``merge`` may replace the default keep-one-row-per-key rule.
+
+    Rows are moved once, to where the table's layout puts them. A key's rows meet there
+    and are merged in passing, so a first load neither sorts nor moves them twice.
     """
-    choose = merge or (lambda rows: merge_rows(rows, keys, order, prefer))
+    place = _place(partition_by, keys)
+    choose = merge or (lambda rows: merge_rows(rows, place, order, prefer))
     if not is_committed(spark, path):
-        merged = _laid_out(choose(updates), partition_by, keys)
-        merged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        merge_in_place(updates, place, choose).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     recover(spark, path)
     existing = spark.read.schema(updates.schema).parquet(path).select(*updates.columns)
@@ -64,7 +76,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     wanted = F.col(last).isin([v for v in values if v is not None])
     existing = existing.filter(wanted | F.col(last).isNull() if None in values else wanted)
     same = [existing[c].eqNullSafe(touched[c]) for c in partition_by]
-    merged = choose(existing.join(touched, same, "left_semi").unionByName(updates))
+    merged = merge_in_place(existing.join(touched, same, "left_semi").unionByName(updates), place, choose)
     (merged.withColumns({_WRITE: F.lit(uuid.uuid4().hex), _PARTITIONS: F.lit(",".join(partition_by)),
                          _KEYS: F.lit(",".join(keys))})
      .write.mode("overwrite").parquet(f"{path}-next"))

@@ -54,6 +54,14 @@ def test_merge_stopped_before_it_is_applied_is_finished_later(spark, tmp_path, m
     assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [("a", 2), ("b", 1), ("c", 1)]
 
 
+def test_merged_rows_are_moved_once(spark):
+    rows = spark.createDataFrame([("a", 2, "p"), ("a", 1, "p"), ("b", 1, "q")], "k string, v int, part string")
+    merged = up.merge_in_place(rows, ["part", "k"], lambda r: up.merge_rows(r, ["part", "k"], ["v"], "lowest"))
+    assert merged._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert sorted(map(tuple, merged.collect())) == [("a", 1, "p"), ("b", 1, "q")]
+    assert merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
+
+
 def test_rows_that_differ_in_their_printed_month_are_no_repeats(spark):
     rows = airplays(spark, [("A", epoch("2016-05-02 10:00"), 1, "s", "t")])
     one = cleaning.play_quality_report(rows.withColumn("month", F.lit(4)).union(rows)).first()
