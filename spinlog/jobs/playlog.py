@@ -32,9 +32,9 @@ def merge_plays(spark: SparkSession, table: str, rows: DataFrame) -> None:
 
     Winners without a song go to a quarantine table beside it.
     """
-    upsert(spark, table, cleaning.stored_rows(rows), cleaning.SLOT, cleaning.SLOT_ORDER, cleaning.STORED_BY, prefer="lowest")
-    blank = spark.read.schema(cleaning.STORED).parquet(table).filter("blank")
-    write_table(blank.select(*cleaning.CLEAN_COLUMNS), f"{table}-quarantine")
+    upsert(spark, table, cleaning.stored_rows(rows), cleaning.STORED_SLOT, cleaning.SLOT_ORDER, cleaning.STORED_BY,
+           prefer="lowest")
+    write_table(cleaning.stored_blanks(spark.read.schema(cleaning.STORED).parquet(table)), f"{table}-quarantine")
 
 
 def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,7 @@ def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = up_to_date(spark, table_path(spark, data_dir, "plays"), data_dir, "airplays",
                       lambda table, rows: merge_plays(spark, table, rows))
-    return (spark.read.schema(cleaning.STORED).parquet(path).filter(~F.col("blank"))
-            .select(*cleaning.CLEAN_COLUMNS))
+    return cleaning.stored_plays(spark.read.schema(cleaning.STORED).parquet(path))
 
 
 def earliest_plays(spark, data_dir, n: int = 10):

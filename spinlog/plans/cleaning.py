@@ -21,9 +21,10 @@ SLOT = ["station", "epoch_s"]
 SLOT_ORDER = ["human_date", "artist", "title"]
 #: The stored clean play table lies in one folder per station and month.
 STORED_BY = ["station", "month"]
+STORED_SLOT = ["station", "slot_s"]
 #: Declared for reading the stored table back, so that a station such as '007' stays text.
-STORED = ("station string, epoch_s bigint, aired_at timestamp, day date, human_date bigint, artist string, "
-          "title string, all_artists string, blank boolean, month string")
+STORED = ("station string, slot_s bigint, epoch_s bigint, human_date bigint, artist string, title string, "
+          "all_artists string, month string")
 CLEAN_COLUMNS = ["station", "epoch_s", "aired_at", "day", "human_date", "artist", "title",
                  "all_artists"]
 
@@ -48,12 +49,24 @@ def as_clean(winners: DataFrame) -> DataFrame:
 
 
 def stored_rows(airplays: DataFrame) -> DataFrame:
-    """Raw rows as the clean play table stores them.
+    """Raw rows as the clean play table stores them; what follows from the airing second is left out.
 
-    Blank songs are stored too and marked, since a later, worse row for a slot must
-    still lose to the blank row that won it.
+    Blank songs are stored too, since a later, worse row for a slot must still lose to
+    the blank row that won it. They keep their slot, but have no ``epoch_s``.
     """
-    return as_clean(airplays).withColumns({"blank": blank_song(airplays), "month": month_label("day")})
+    second = F.col("epoch_s").cast("long")
+    return airplays.select("station", second.alias("slot_s"), F.when(~blank_song(airplays), second).alias("epoch_s"),
+                           "human_date", "artist", "title", "all_artists", month_label(utc_day("epoch_s")).alias("month"))
+
+
+def stored_plays(stored: DataFrame) -> DataFrame:
+    """The clean plays among stored rows."""
+    return as_clean(stored.filter(F.col("epoch_s").isNotNull()))
+
+
+def stored_blanks(stored: DataFrame) -> DataFrame:
+    """The slots among stored rows that a blank song won."""
+    return as_clean(stored.filter(F.col("epoch_s").isNull()).withColumn("epoch_s", F.col("slot_s")))
 
 
 def clean_plays(airplays: DataFrame) -> DataFrame:
