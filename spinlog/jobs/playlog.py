@@ -33,7 +33,7 @@ def merge_plays(spark: SparkSession, table: str, rows: DataFrame) -> None:
     Winners without a song go to a quarantine table beside it.
     """
     upsert(spark, table, cleaning.stored_rows(rows), cleaning.STORED_SLOT, cleaning.SLOT_ORDER, cleaning.STORED_BY,
-           prefer="lowest")
+           prefer="lowest", size=rows.count())
     write_table(cleaning.stored_blanks(spark.read.schema(cleaning.STORED).parquet(table)), f"{table}-quarantine")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spinlog.operators.dedupe import keep_first, keep_last
 from spinlog.operators.stages import is_committed
+from spinlog.operators.together import partitions_for
 
 
 _WRITE, _PARTITIONS, _KEYS = "_write_id", "_partitioned_by", "_sorted_by"
@@ -46,18 +47,24 @@ def _laid_out(rows: DataFrame, partition_by: Sequence[str], keys: Sequence[str])
     return rows.hint("rebalance", *partition_by).sortWithinPartitions(*_place(partition_by, keys))
 
 
-def merge_in_place(rows: DataFrame, place: Sequence[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``choose`` applied to rows that were moved once, to where the layout ``place`` puts them."""
-    return choose(rows.repartitionByRange(*place)).sortWithinPartitions(*place)
+def merge_in_place(rows: DataFrame, place: Sequence[str], choose: Callable[[DataFrame], DataFrame],
+                   size: int = 0) -> DataFrame:
+    """``choose`` applied to rows that were moved once, to where the layout ``place`` puts them.
+
+    ``size`` is the number of rows, if known; many rows are then dealt to more tasks.
+    """
+    moved = rows.repartitionByRange(*partitions_for(rows.sparkSession, size), *place)
+    return choose(moved).sortWithinPartitions(*place)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
            order: Sequence[str], partition_by: Sequence[str], prefer: str = "highest",
-           merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+           merge: Callable[[DataFrame], DataFrame] | None = None, size: int = 0) -> None:
     """Merge ``updates`` into the table at ``path``: per key the preferred row wins.
 
     ``updates`` must carry the table's columns, including ``partition_by``, which the
     keys must determine. ``merge`` may replace the default keep-one-row-per-key rule.
+    ``size`` is the number of updates; tables of many rows need it to keep tasks small.
 
     Rows are moved once, to where the table's layout puts them. A key's rows meet there
     and are merged in passing, so a first load neither sorts nor moves them twice.
@@ -65,7 +72,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     place = _place(partition_by, keys)
     choose = merge or (lambda rows: merge_rows(rows, place, order, prefer))
     if not is_committed(spark, path):
-        merge_in_place(updates, place, choose).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        merge_in_place(updates, place, choose, size).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return
     recover(spark, path)
     existing = spark.read.schema(updates.schema).parquet(path).select(*updates.columns)
@@ -75,8 +82,9 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[st
     values = [r[0] for r in touched.select(last).distinct().collect()]
     wanted = F.col(last).isin([v for v in values if v is not None])
     existing = existing.filter(wanted | F.col(last).isNull() if None in values else wanted)
+    size += existing.count() if size else 0
     same = [existing[c].eqNullSafe(touched[c]) for c in partition_by]
-    merged = merge_in_place(existing.join(touched, same, "left_semi").unionByName(updates), place, choose)
+    merged = merge_in_place(existing.join(touched, same, "left_semi").unionByName(updates), place, choose, size)
     (merged.withColumns({_WRITE: F.lit(uuid.uuid4().hex), _PARTITIONS: F.lit(",".join(partition_by)),
                          _KEYS: F.lit(",".join(keys))})
      .write.mode("overwrite").parquet(f"{path}-next"))
