@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.rounding import round_ratio
+from spinlog.operators.together import together
 from spinlog.operators.topk import top_k
 
 LC_SONG = ["artist_lc", "title_lc"]
@@ -34,15 +35,17 @@ def catalogue_sizes(songs: DataFrame) -> DataFrame:
 
 def station_overlap(clean: DataFrame) -> DataFrame:
     """Shared lower-cased songs per station pair and the share of each catalogue."""
-    songs = lower_songs(clean)
+    plays = clean.select("station", F.lower("artist").alias("artist_lc"), F.lower("title").alias("title_lc"))
+    songs = together(plays, LC_SONG, clean.count()).distinct()
     sets = (songs.groupBy(*LC_SONG).agg(F.sort_array(F.collect_set("station")).alias("_set"))
-            .filter(F.size("_set") >= 2)
             .groupBy("_set").agg(F.count(F.lit(1)).alias("_n")))
     # Two steps, so that no row holds more than one entry per station.
     firsts = sets.select(F.posexplode("_set").alias("_i", "station_a"), "_set", "_n")
     pairs = (firsts.select("station_a", F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("station_b"), "_n")
              .groupBy("station_a", "station_b").agg(F.sum("_n").alias("shared_songs")))
-    sizes = catalogue_sizes(songs)
+    # A station's catalogue is counted from the same sets, so the plays are read and moved once.
+    sizes = (sets.select(F.explode("_set").alias("station"), "_n")
+             .groupBy("station").agg(F.sum("_n").alias("songs")))
     sa = sizes.select(F.col("station").alias("station_a"), F.col("songs").alias("songs_a"))
     sb = sizes.select(F.col("station").alias("station_b"), F.col("songs").alias("songs_b"))
     out = pairs.join(sa, "station_a").join(sb, "station_b")
