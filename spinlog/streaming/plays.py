@@ -18,14 +18,15 @@ from spinlog.sources.tables import AIRPLAYS, NOTES_LINES
 from spinlog.streaming.slots import (clean_from_slots, merge_into_slots, read_slots, slot_rows)
 
 SONG = ["station", "artist", "title"]
-FILES_PER_BATCH = 64
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema,
-                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read table ``name`` in ``data_dir``, one file or a folder of files, oldest files first."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """Read table ``name`` in ``data_dir``, one file or a folder of files, oldest files first.
+
+    A run takes all waiting files as one batch. Any file may hold rows of every month, so
+    with small batches a long backlog would write the whole table again for each of them.
+    """
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
             # As a pattern, the path may name a single file too.
             .parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]"))
 

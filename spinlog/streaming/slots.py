@@ -30,7 +30,8 @@ def slot_rows(raw: DataFrame) -> DataFrame:
 
 def merge_into_slots(spark: SparkSession, path: str, raw: DataFrame) -> None:
     """Merge raw airplay rows into the slot table at ``path``."""
-    upsert(spark, path, slot_rows(raw), SLOT, SLOT_ORDER, SLOT_PARTITIONS, prefer="lowest")
+    upsert(spark, path, slot_rows(raw), SLOT, SLOT_ORDER, SLOT_PARTITIONS, prefer="lowest",
+           size=raw.count())
 
 
 def read_slots(spark: SparkSession, path: str) -> DataFrame:

@@ -44,3 +44,11 @@ def test_results_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     few = [sorted(job().collect()) for job in jobs]
     monkeypatch.setattr(tg, "ROWS_PER_TASK", 20)
     assert all(few) and [sorted(job().collect()) for job in jobs] == few
+
+
+def test_a_backlog_is_one_batch(spark, tmp_path):
+    _plays(spark, 70).repartition(70).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/airplays.parquet")
+    sizes = []
+    plays.run_until_caught_up(plays.table_stream(spark, str(tmp_path), "airplays", AIRPLAYS), f"{tmp_path}/checkpoint",
+                              lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [70]
