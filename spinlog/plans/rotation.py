@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinlog.operators.together import together
+
 SONG_DAY = ["station", "artist", "title", "day"]
 MAX_GAP_HOURS = 24
 
@@ -48,7 +50,7 @@ def repeated_plays(clean: DataFrame, scope: str = "station") -> DataFrame:
         raise ValueError("scope must be 'station' or 'any'")
     keys = SONG_DAY if scope == "station" else ["artist", "title", "day"]
     w = Window.partitionBy(*keys)
-    return (clean.select("station", "epoch_s", "day", "artist", "title")
+    return (together(clean.select("station", "epoch_s", "day", "artist", "title"), keys, clean.count())
             .withColumn("plays_that_day", F.count(F.lit(1)).over(w))
             .filter(F.col("plays_that_day") >= 2))
 
@@ -91,7 +93,7 @@ def pair_gap_histogram(clean: DataFrame, scope: str = "station") -> DataFrame:
         # One row per second, whatever the number of stations, keeps hot songs small.
         seconds = clean.groupBy(*keys, "epoch_s").agg(
             F.count(F.lit(1)).alias("_plays"), F.collect_list("station").alias("_stations"))
-    gaps = _gap_counts(seconds, keys).select(
+    gaps = _gap_counts(together(seconds, keys, clean.count()), keys).select(
         F.explode("_stations").alias("station"), "artist", "title", "_by_gap")
     gaps = gaps.select("station", "artist", "title", F.posexplode("_by_gap").alias("gap_hours", "pairs"))
     return (gaps.filter(F.col("pairs") > 0)
