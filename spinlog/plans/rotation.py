@@ -112,7 +112,7 @@ def mean_pair_gap(histogram: DataFrame) -> DataFrame:
 def repeat_gaps(clean: DataFrame) -> DataFrame:
     """Seconds between consecutive same-day plays of a song on a station."""
     order = Window.partitionBy(*SONG_DAY).orderBy("epoch_s")
-    return (clean.select(*SONG_DAY, "epoch_s")
+    return (together(clean.select(*SONG_DAY, "epoch_s"), SONG_DAY, clean.count())
             .withColumn("gap_s", F.col("epoch_s") - F.lag("epoch_s").over(order))
             .filter(F.col("gap_s").isNotNull()))
 
