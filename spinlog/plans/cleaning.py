@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spinlog.functions.calendar import hour_label, month_label, timestamp_of, utc_day
 from spinlog.functions.text import is_blank
 from spinlog.operators.dedupe import keep_first
+from spinlog.operators.together import together
 
 SLOT = ["station", "epoch_s"]
 SLOT_ORDER = ["human_date", "artist", "title"]
@@ -107,11 +108,12 @@ def day_timeline(airplays: DataFrame, day: str) -> DataFrame:
 def play_quality_report(airplays: DataFrame) -> DataFrame:
     """Per (station, UTC month) counts of the raw log's defects and of kept plays.
 
-    One chain of groupings over one scan: equal rows, then slots, then months. Each
-    step has a map-side part, so repeats collapse before they are moved.
+    One chain of groupings: equal rows, then slots, then months. Rows are moved once, to
+    their slot; equal rows and slots are then grouped where they are.
     """
     a = airplays.withColumn("_month", month_label(utc_day("epoch_s")))
     a = a.filter(F.col("station").isNotNull() & F.col("_month").isNotNull())
+    a = together(a, SLOT, airplays.count())
     distinct = a.groupBy(*a.columns).agg(F.count(F.lit(1)).alias("_n"))
     late = F.floor(F.col("human_date") / 1000) > F.col("epoch_s").cast("long") + 86400
     song = F.struct("artist", "title")

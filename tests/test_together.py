@@ -46,6 +46,12 @@ def test_results_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     assert all(few) and [sorted(job().collect()) for job in jobs] == few
 
 
+def test_quality_report_moves_the_log_once(spark):
+    plan = _plan(cleaning.play_quality_report(_plays(spark)))
+    # Once to the slots, and once more the few rows of each station and month.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_a_backlog_is_one_batch(spark, tmp_path):
     _plays(spark, 70).repartition(70).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/airplays.parquet")
     sizes = []
