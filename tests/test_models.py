@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlog.jobs import classify
-from spinlog.plans import models
+from spinlog.plans import forest, models
 
 
 def _majority(df):
@@ -92,3 +92,16 @@ def test_forest_learns_from_rare_flags_and_a_single_label(spark):
     assert models.score(forest.fit(both), both).filter("label != prediction").count() == 0
     zeros = both.filter("label = 0")
     assert models.score(forest.fit(zeros), both).filter("prediction != 0").count() == 0
+
+
+def test_few_rows_are_counted_by_one_task_for_each_share_of_the_trees(spark, monkeypatch):
+    assert forest.dealt_to(10_000, 200, 8) == (8, 1)
+    assert forest.dealt_to(10_000, 3, 8) == (3, 2)
+    assert forest.dealt_to(3 * forest.ROWS_PER_TASK, 200, 8) == (2, 4)
+    assert forest.dealt_to(90 * forest.ROWS_PER_TASK, 200, 8) == (1, 90)
+    rows = [(i, float(i % 7 < 2 or i % 11 == 3), [float(i % 7), float(i % 5), float(i % 11)]) for i in range(600)]
+    train = models.as_ml_frame(spark.createDataFrame(rows, "line_id long, label double, features array<double>"), 3, [])
+    learner = models.random_forest(trees=8, depth=5, bins=16)
+    few = sorted(models.score(learner.fit(train), train, with_probability=True).collect())
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 50)
+    assert few == sorted(models.score(learner.fit(train), train, with_probability=True).collect())
