@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE, PRECISION = 20_000, 0.98
 #: Spans of one text that are judged in one go, so that a long text needs little memory.
 JUDGED_AT_ONCE = 8_192
+#: Texts that are held as Python strings at once; Spark hands over far more.
+TEXTS_AT_ONCE = 500
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -223,12 +225,21 @@ def _listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[s.kind]}:{s.start}:{s.end}" for s in spans)
 
 
+def _in_parts(texts: pa.Array, change: Callable[[list[str | None]], pa.Array]) -> pa.Array:
+    """``change`` applied to a few texts at a time, so that little memory is taken beside the column itself."""
+    parts = range(0, max(1, len(texts)), TEXTS_AT_ONCE)
+    return pa.concat_arrays([change(texts.slice(at, TEXTS_AT_ONCE).to_pylist()) for at in parts])
+
+
 def found(model: Model, text: Column) -> Column:
     """Struct of the number of plain spans of each kind, and plain and all spans as text."""
     @F.arrow_udf(", ".join(f"n_{k} long" for k in KINDS) + ", base string, spans string")
     def find(texts: pa.Array) -> pa.Array:
+        return _in_parts(texts, listed)
+
+    def listed(texts: list[str | None]) -> pa.Array:
         rows = []
-        for text in texts.to_pylist():
+        for text in texts:
             base, spans = model.find(text or "")
             counts = np.bincount([s.kind for s in base], minlength=4).tolist()
             rows.append((*counts, _listed(base), _listed(spans)))
@@ -244,8 +255,11 @@ def redacted(model: Model, text: Column) -> Column:
     """The text with each span replaced by its kind in brackets. Null stays null."""
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
+        return _in_parts(texts, replaced)
+
+    def replaced(texts: list[str | None]) -> pa.Array:
         out = []
-        for text in texts.to_pylist():
+        for text in texts:
             parts, at = [], 0
             for span in model.find(text)[1] if text else ():
                 if span.end > at:

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spinlog.llm import (components, corpus, decontamination, fingerprints, language, near_copies, pii, sharding,
@@ -336,3 +337,15 @@ def test_ranges_of_clustered_ids_are_even(spark):
     sizes = [r["count"] for r in fingerprints.in_ranges(ids, "key").groupBy("_range").count().collect()]
     assert sum(sizes) == 600_000 and max(sizes) < 2 * fingerprints.RANGE_ROWS * 1.5
     assert fingerprints.in_ranges(ids.limit(0), "key").count() == 0
+
+
+def test_few_texts_are_held_as_strings_at_once():
+    texts, seen = pa.array([None if i % 7 == 0 else f"text {i}" for i in range(2 * pii.TEXTS_AT_ONCE + 3)]), []
+
+    def same(some):
+        seen.append(len(some))
+        return pa.array(some, pa.string())
+
+    assert pii._in_parts(texts, same).equals(texts)
+    assert seen == [pii.TEXTS_AT_ONCE, pii.TEXTS_AT_ONCE, 3]
+    assert len(pii._in_parts(texts[:0], same)) == 0
